@@ -1,0 +1,36 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A single business account can own a tenth or more of all transactions. A
+plain shuffle join on customer_id would send all of its rows to one task.
+`split_hot_join` finds the keys that hold more than 1/`max_hot` of the rows
+(so there are at most `max_hot` of them, a proven bound), joins those rows
+against a broadcast copy of the matching lookup rows, and shuffle-joins the
+remaining, evenly spread, rows as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, max_hot: int = 1024) -> DataFrame:
+    """Keys of `df` holding more than 1/max_hot of its rows (never more than max_hot keys)."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_rows") * F.lit(max_hot) > total).select(key)
+
+
+def split_hot_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                   max_hot: int = 1024) -> DataFrame:
+    """Join `big` to `lookup` on `key`, broadcasting only the lookup rows of hot keys.
+
+    `lookup` must hold at most one row per key (an account master, a dimension),
+    which bounds the broadcast side by `max_hot` rows.
+    """
+    hot = F.broadcast(hot_keys(big, key, max_hot).withColumn("_hot", F.lit(True)))
+    tagged = big.join(hot, key, "left")
+    hot_rows = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    hot_lookup = F.broadcast(lookup.join(hot.select(key), key, "left_semi"))
+    return hot_rows.join(hot_lookup, key, how).unionByName(cold_rows.join(lookup, key, how))

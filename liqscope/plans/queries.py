@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liqscope.operators import anomalies as an
 from liqscope.operators import forecast as fc
+from liqscope.operators import profiling as pf
 from liqscope.operators import reports as rp
+from liqscope.operators import segment_reports as sr
 from liqscope.operators import stress as st
 from liqscope.plans.workspace import RiskWorkspace
 
@@ -232,3 +234,85 @@ def overdraft_zone(spark: SparkSession, root: str, amount: float = 0.0) -> DataF
 def forecast_at_day(spark: SparkSession, root: str, n: int = 14) -> DataFrame:
     ws = _ws(spark, root)
     return st.forecast_at_day(ws.profiles, ws.forecasts, n)
+
+
+# Profiles of the population and the feed ----------------------------------------------
+
+def describe_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    return pf.describe_by_segment(_ws(spark, root).population)
+
+
+def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return pf.box_stats(_ws(spark, root).population)
+
+
+def fhs_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return pf.fhs_histogram(_ws(spark, root).population)
+
+
+def fhs_density(spark: SparkSession, root: str) -> DataFrame:
+    return pf.fhs_density(_ws(spark, root).population)
+
+
+def calendar_profile(spark: SparkSession, root: str) -> DataFrame:
+    return pf.calendar_profile(_ws(spark, root).population)
+
+
+def risk_tier_mix(spark: SparkSession, root: str) -> DataFrame:
+    return pf.risk_tier_mix(_ws(spark, root).profiles)
+
+
+def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
+    return pf.dataset_overview(_ws(spark, root).population)
+
+
+def feed_profile(spark: SparkSession, root: str) -> DataFrame:
+    return pf.table_profile(_ws(spark, root).txns)
+
+
+def feed_distinct_counts_approx(spark: SparkSession, root: str) -> DataFrame:
+    return pf.feed_distinct_counts_approx(_ws(spark, root).txns)
+
+
+def segment_balance_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return pf.segment_balance_quantiles_approx(_ws(spark, root).population)
+
+
+def sample_rows(spark: SparkSession, root: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    return pf.sample_rows(_ws(spark, root).population, ["customer_id", "date"], n, seed)
+
+
+# Segment views of the horizon ------------------------------------------------------------
+
+def segment_exposure_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return sr.segment_exposure_by_week(_ws(spark, root).segment_exposure)
+
+
+def exposure_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return sr.exposure_heatmap(sr.segment_exposure_by_week(ws.segment_exposure), ws.segment_dim)
+
+
+def segment_deep_dive(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return sr.segment_deep_dive(ws.forecast_meta, ws.segment_exposure)
+
+
+def market_divergence(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return sr.market_divergence(ws.segment_forecast, ws.naive)
+
+
+def forecast_vs_naive_rmse(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return sr.forecast_vs_naive_rmse(ws.segment_forecast, ws.naive)
+
+
+def segment_timeline(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return sr.segment_timeline(ws.summary, ws.segment_forecast, ws.naive, ws.params)
+
+
+def customer_timeline(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return sr.customer_timeline(ws.population, ws.forecasts, ws.anomalies)

@@ -363,6 +363,172 @@ SELECT segment, date, CAST(least(6, floor(min(h) / 7) + 1) AS BIGINT) AS forecas
        median(score) AS median_fhs
 FROM scored GROUP BY segment, date"""
 
+# Profiles ---------------------------------------------------------------------------------
+
+_LONG = """,
+long AS (
+  SELECT g.segment, m.measure, m.value FROM (
+    SELECT segment, unnest([{'measure': 'balance', 'value': balance},
+                            {'measure': 'fhs', 'value': fhs},
+                            {'measure': 'liquidity_runway', 'value': liquidity_runway},
+                            {'measure': 'spend_velocity_ratio', 'value': spend_velocity_ratio}]) AS m
+    FROM population) t(segment, m)
+  CROSS JOIN LATERAL (SELECT segment WHERE segment IS NOT NULL UNION ALL SELECT '*') g(segment))
+"""
+
+DESCRIBE_BY_SEGMENT = _with(_BASE, _LONG) + """
+SELECT segment, measure, CAST(count(value) AS BIGINT) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM long GROUP BY segment, measure"""
+
+BOX_STATS = _with(_BASE) + """,
+q AS (SELECT segment, quantile_cont(balance, 0.25) AS q1, quantile_cont(balance, 0.5) AS median,
+             quantile_cont(balance, 0.75) AS q3 FROM population WHERE segment IS NOT NULL GROUP BY segment)
+SELECT q.segment, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(p.balance) FILTER (WHERE p.balance >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(p.balance) FILTER (WHERE p.balance <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       CAST(count(*) FILTER (WHERE p.balance < q.q1 - 1.5 * (q.q3 - q.q1)
+                            OR p.balance > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT) AS n_outliers
+FROM q JOIN population p USING (segment) GROUP BY q.segment, q.q1, q.median, q.q3"""
+
+FHS_HISTOGRAM = _with(_BASE) + """,
+r AS (SELECT min(fhs) AS lo, max(fhs) AS hi FROM population WHERE fhs IS NOT NULL),
+b AS (SELECT CASE WHEN r.hi = r.lo THEN 1 ELSE least(CAST(floor((p.fhs - r.lo) / ((r.hi - r.lo) / 50)) AS INTEGER) + 1, 50) END AS bin,
+             count(*) AS n
+      FROM population p CROSS JOIN r WHERE p.fhs IS NOT NULL GROUP BY 1),
+g AS (SELECT CAST(k AS INTEGER) AS bin, r.lo + (k - 1) * ((r.hi - r.lo) / 50) AS bin_low,
+             r.lo + k * ((r.hi - r.lo) / 50) AS bin_high
+      FROM r CROSS JOIN range(1, 51) t(k) WHERE r.lo IS NOT NULL)
+SELECT g.bin, g.bin_low, g.bin_high, CAST(coalesce(b.n, 0) AS BIGINT) AS n,
+       CASE WHEN g.bin_high <= 30 THEN 'danger' WHEN g.bin_low >= 70 THEN 'healthy' ELSE 'watch' END AS zone
+FROM g LEFT JOIN b USING (bin)"""
+
+FHS_DENSITY = _with(_BASE) + """,
+r AS (SELECT min(fhs) AS lo, max(fhs) AS hi FROM population WHERE fhs IS NOT NULL),
+s AS (SELECT segment, count(*) AS n, stddev_samp(fhs) AS sd FROM population
+      WHERE fhs IS NOT NULL AND segment IS NOT NULL GROUP BY segment HAVING stddev_samp(fhs) > 0),
+g AS (SELECT CAST(j AS INTEGER) AS j, r.lo + j * (r.hi - r.lo) / 99 AS x FROM r CROSS JOIN range(0, 100) t(j))
+SELECT s.segment, g.j, g.x,
+       sum(exp(-power(g.x - p.fhs, 2) / (2 * power(s.sd * power(s.n, -0.2), 2))))
+         / (any_value(s.n) * any_value(s.sd * power(s.n, -0.2)) * sqrt(2 * pi())) AS density
+FROM s JOIN population p USING (segment) CROSS JOIN g
+WHERE p.fhs IS NOT NULL GROUP BY s.segment, g.j, g.x"""
+
+CALENDAR_PROFILE = _with(_BASE) + """
+SELECT segment, 'day_of_month' AS unit, CAST(day(date) AS INTEGER) AS period, avg(balance) AS mean_balance,
+       CAST(count(*) AS BIGINT) AS n
+FROM population WHERE segment IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT segment, 'weekday', CAST(isodow(date) - 1 AS INTEGER), avg(balance), CAST(count(*) AS BIGINT)
+FROM population WHERE segment IS NOT NULL GROUP BY 1, 2, 3"""
+
+RISK_TIER_MIX = _with(_BASE) + """,
+t AS (SELECT segment, count(*) AS total FROM profiles WHERE segment IS NOT NULL GROUP BY segment),
+g AS (SELECT t.segment, t.total, tier.risk_tier FROM t CROSS JOIN (VALUES ('High'), ('Medium'), ('Low')) tier(risk_tier)),
+c AS (SELECT segment, risk_tier, count(*) AS n FROM profiles WHERE segment IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT g.segment, g.risk_tier, CAST(coalesce(c.n, 0) AS BIGINT) AS n, 100.0 * coalesce(c.n, 0) / g.total AS pct
+      FROM g LEFT JOIN c USING (segment, risk_tier))
+SELECT m.*, (SELECT h.pct > 30 FROM m h WHERE h.segment = m.segment AND h.risk_tier = 'High') AS high_heavy FROM m"""
+
+DATASET_OVERVIEW = _with(_BASE) + """
+SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT customer_id) AS BIGINT) AS n_customers,
+       CAST(count(DISTINCT segment) AS BIGINT) AS n_segments, CAST(count(DISTINCT date) AS BIGINT) AS n_days
+FROM population"""
+
+FEED_PROFILE = """
+SELECT column_name, position, data_type, non_null, row_count FROM (
+  SELECT unnest([
+    {'column_name': 'txn_id', 'position': 1, 'data_type': 'bigint', 'non_null': count(txn_id)},
+    {'column_name': 'customer_id', 'position': 2, 'data_type': 'string', 'non_null': count(customer_id)},
+    {'column_name': 'ts', 'position': 3, 'data_type': 'timestamp', 'non_null': count(ts)},
+    {'column_name': 'booked_at', 'position': 4, 'data_type': 'timestamp', 'non_null': count(booked_at)},
+    {'column_name': 'amount_cents', 'position': 5, 'data_type': 'bigint', 'non_null': count(amount_cents)},
+    {'column_name': 'channel', 'position': 6, 'data_type': 'string', 'non_null': count(channel)},
+    {'column_name': 'description', 'position': 7, 'data_type': 'string', 'non_null': count(description)}
+  ], recursive := true), CAST(count(*) AS BIGINT) AS row_count
+  FROM txns)"""
+
+SAMPLE_ROWS = _with(_BASE) + """
+SELECT customer_id, date, segment, balance, fhs, liquidity_runway, spend_velocity_ratio FROM population
+ORDER BY md5('42:' || customer_id || ':' || strftime(date, '%Y-%m-%d')) LIMIT 5000"""
+
+# Segment views of the horizon ----------------------------------------------------------------
+
+_NAIVE = """,
+naive AS (
+  SELECT s.segment, s.date, n.naive_balance FROM seg_fc s JOIN (
+    SELECT segment, avg(median_balance) AS naive_balance FROM (
+      SELECT *, row_number() OVER (PARTITION BY segment ORDER BY date DESC) AS rn FROM summary)
+    WHERE rn <= 7 GROUP BY segment) n USING (segment)),
+exposure AS (
+  SELECT segment, date, CAST(least(6, floor(min(h) / 7) + 1) AS BIGINT) AS forecast_week,
+         100.0 * count(*) FILTER (WHERE balance_lower < 0) / count(*) AS liquidity_exposure_pct,
+         100.0 * count(*) FILTER (WHERE balance_lower - 0.10 * abs(balance_pred) < 0) / count(*) AS stress_exposure_pct,
+         median(score) AS median_fhs
+  FROM (SELECT f.segment, f.date, f.balance_lower, f.balance_pred, datediff('day', l.last_date, f.date) - 1 AS h,
+               least(100.0, greatest(0.0, (l.my - l.b * l.mi) + l.b * (l.n - 1 + datediff('day', l.last_date, f.date)))) AS score
+        FROM forecasts f JOIN fhs_fit l USING (customer_id)) GROUP BY segment, date),
+by_week AS (
+  SELECT segment, forecast_week, avg(liquidity_exposure_pct) AS avg_exposure,
+         avg(stress_exposure_pct) AS avg_stress_exposure, avg(median_fhs) AS avg_des
+  FROM exposure GROUP BY segment, forecast_week)
+"""
+
+SEGMENT_EXPOSURE_BY_WEEK = _with(_BASE, _FORECAST, _NAIVE) + "\nSELECT * FROM by_week"
+
+EXPOSURE_HEATMAP = _with(_BASE, _FORECAST, _NAIVE) + """
+SELECT d.segment, d.position, w.forecast_week, coalesce(b.avg_exposure, 0.0) AS exposure,
+       coalesce(b.avg_des, 50.0) AS des
+FROM segment_dim d CROSS JOIN (SELECT DISTINCT forecast_week FROM by_week) w
+LEFT JOIN by_week b ON b.segment = d.segment AND b.forecast_week = w.forecast_week"""
+
+SEGMENT_DEEP_DIVE = _with(_BASE, _FORECAST, _NAIVE) + """
+SELECT m.segment, CAST(count(*) AS BIGINT) AS customer_count, avg(forecast_fhs_day14) AS mean_fhs_day14,
+       avg(forecast_fhs_day30) AS mean_fhs_day30, avg(fhs_trend) AS mean_fhs_trend,
+       avg(overdraft_days) AS mean_overdraft_days,
+       any_value(e.mean_exposure) AS mean_exposure, any_value(e.mean_stress_exposure) AS mean_stress_exposure,
+       any_value(e.mean_median_fhs) AS mean_median_fhs
+FROM fmeta m LEFT JOIN (
+  SELECT segment, avg(liquidity_exposure_pct) AS mean_exposure, avg(stress_exposure_pct) AS mean_stress_exposure,
+         avg(median_fhs) AS mean_median_fhs FROM exposure GROUP BY segment) e USING (segment)
+WHERE m.segment IS NOT NULL GROUP BY m.segment"""
+
+MARKET_DIVERGENCE = _with(_BASE, _FORECAST, _NAIVE) + """,
+d AS (SELECT s.segment, s.date, s.balance_pred - n.naive_balance AS div,
+             row_number() OVER (PARTITION BY s.segment ORDER BY s.date) AS rn
+      FROM seg_fc s JOIN naive n USING (segment, date)),
+a AS (SELECT segment, CAST(count(*) AS BIGINT) AS n_days, avg(div) AS mean_divergence,
+             max(CASE WHEN rn = 15 THEN date END) AS anchor FROM d GROUP BY segment)
+SELECT segment, n_days, mean_divergence,
+       CASE WHEN mean_divergence > 0 THEN 'above' WHEN mean_divergence < 0 THEN 'below' ELSE 'flat' END AS direction,
+       abs(mean_divergence) > 50 AS alert, abs(mean_divergence) > 100 AND n_days > 14 AS annotate,
+       CASE WHEN abs(mean_divergence) > 100 AND n_days > 14 THEN anchor END AS anchor_date
+FROM a"""
+
+FORECAST_VS_NAIVE_RMSE = _with(_BASE, _FORECAST, _NAIVE) + """
+SELECT s.segment, CAST(count(*) AS BIGINT) AS n_days, sqrt(avg(power(s.balance_pred - n.naive_balance, 2))) AS rmse
+FROM seg_fc s JOIN naive n USING (segment, date) GROUP BY s.segment"""
+
+SEGMENT_TIMELINE = _with(_BASE, _FORECAST, _NAIVE) + """
+SELECT t.*, st.forecast_start FROM (
+  SELECT segment, date, 'history' AS kind, median_balance AS value, CAST(NULL AS DOUBLE) AS lower,
+         CAST(NULL AS DOUBLE) AS upper, CAST(NULL AS DOUBLE) AS naive, CAST(NULL AS DOUBLE) AS stressed
+  FROM summary
+  UNION ALL
+  SELECT s.segment, s.date, 'forecast', s.balance_pred, s.balance_lower, s.balance_upper, n.naive_balance,
+         0.9 * s.balance_pred
+  FROM seg_fc s LEFT JOIN naive n USING (segment, date)) t
+LEFT JOIN (SELECT segment, min(date) AS forecast_start FROM seg_fc GROUP BY segment) st USING (segment)"""
+
+CUSTOMER_TIMELINE = _with(_BASE, _FORECAST) + """
+SELECT p.customer_id, p.date, 'actual' AS kind, p.balance AS value, CAST(NULL AS DOUBLE) AS lower,
+       CAST(NULL AS DOUBLE) AS upper, a.anomaly_severity
+FROM population p LEFT JOIN anomalies a USING (customer_id, date)
+UNION ALL
+SELECT customer_id, date, 'forecast', balance_pred, balance_lower, balance_upper, NULL FROM forecasts"""
+
+
 
 def all_queries() -> dict[str, str]:
     """Report name -> reference SQL."""
@@ -404,4 +570,20 @@ def all_queries() -> dict[str, str]:
         "active_alerts": ACTIVE_ALERTS,
         "segment_forecast_rollup": SEGMENT_FORECAST_ROLLUP,
         "segment_exposure": SEGMENT_EXPOSURE,
+        "describe_by_segment": DESCRIBE_BY_SEGMENT,
+        "box_stats": BOX_STATS,
+        "fhs_histogram": FHS_HISTOGRAM,
+        "fhs_density": FHS_DENSITY,
+        "calendar_profile": CALENDAR_PROFILE,
+        "risk_tier_mix": RISK_TIER_MIX,
+        "dataset_overview": DATASET_OVERVIEW,
+        "feed_profile": FEED_PROFILE,
+        "sample_rows": SAMPLE_ROWS,
+        "segment_exposure_by_week": SEGMENT_EXPOSURE_BY_WEEK,
+        "exposure_heatmap": EXPOSURE_HEATMAP,
+        "segment_deep_dive": SEGMENT_DEEP_DIVE,
+        "market_divergence": MARKET_DIVERGENCE,
+        "forecast_vs_naive_rmse": FORECAST_VS_NAIVE_RMSE,
+        "segment_timeline": SEGMENT_TIMELINE,
+        "customer_timeline": CUSTOMER_TIMELINE,
     }

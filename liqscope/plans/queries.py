@@ -13,6 +13,7 @@ from liqscope.operators import forecast as fc
 from liqscope.operators import profiling as pf
 from liqscope.operators import reports as rp
 from liqscope.operators import segment_reports as sr
+from liqscope.operators import stats as sx
 from liqscope.operators import stress as st
 from liqscope.plans.workspace import RiskWorkspace
 
@@ -316,3 +317,52 @@ def segment_timeline(spark: SparkSession, root: str) -> DataFrame:
 def customer_timeline(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, root)
     return sr.customer_timeline(ws.population, ws.forecasts, ws.anomalies)
+
+
+# Statistical tests -----------------------------------------------------------------------
+
+MODEL_FEATURES = ("bal_mean", "bal_std", "bal_min", "bal_max", "bal_trend", "bal_cv", "fhs_mean", "fhs_std",
+                  "runway_mean", "vel_mean", "vel_max")
+DAILY_MEASURES = ("balance", "fhs", "liquidity_runway", "spend_velocity_ratio")
+
+
+def anova_segments(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return sx.anova(ws.features, "bal_mean", "segment", "bal_mean").unionByName(
+        sx.anova(ws.population, "fhs", "segment", "fhs_daily"))
+
+
+def chi_square_segment_tier(spark: SparkSession, root: str) -> DataFrame:
+    return sx.chi_square(_ws(spark, root).profiles, "segment", "risk_tier")
+
+
+def welch_ttest_fhs(spark: SparkSession, root: str) -> DataFrame:
+    return sx.welch_ttest(_ws(spark, root).features, "fhs_mean", "segment", "stable_salaried", "sme_distressed")
+
+
+def student_ttest_fhs(spark: SparkSession, root: str) -> DataFrame:
+    return sx.student_ttest(_ws(spark, root).population, "fhs", "segment", "stretched_salaried", "stable_salaried")
+
+
+def pearson_balance_fhs(spark: SparkSession, root: str) -> DataFrame:
+    return sx.pearson_test(_ws(spark, root).population, "balance", "fhs")
+
+
+def spearman_tests(spark: SparkSession, root: str) -> DataFrame:
+    pop = _ws(spark, root).population
+    return sx.spearman_test(pop, "spend_velocity_ratio", "fhs", "velocity_fhs").unionByName(
+        sx.spearman_test(pop, "balance", "fhs", "balance_fhs"))
+
+
+def normality_test(spark: SparkSession, root: str) -> DataFrame:
+    return sx.normality_test(_ws(spark, root).population, "fhs", "segment")
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return sx.correlation_matrix(_ws(spark, root).population, DAILY_MEASURES)
+
+
+def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    target = rp.features_with_profile(ws.features, ws.profiles).select("customer_id", "target")
+    return sx.feature_target_correlation(ws.features.join(target, "customer_id"), MODEL_FEATURES)

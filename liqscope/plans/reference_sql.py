@@ -529,6 +529,41 @@ UNION ALL
 SELECT customer_id, date, 'forecast', balance_pred, balance_lower, balance_upper, NULL FROM forecasts"""
 
 
+# Correlations ------------------------------------------------------------------------------
+
+CORRELATION_MATRIX = _with(_BASE) + """
+SELECT x, y, r FROM (
+  SELECT unnest([
+""" + ",\n".join(
+    "    {'x': '%s', 'y': '%s', 'r': %s}" % (
+        a, b, ("CASE WHEN stddev_pop(%s) > 0 THEN 1.0 END" % a) if a == b else
+        ("CASE WHEN stddev_pop(%s) > 0 AND stddev_pop(%s) > 0 THEN corr(%s, %s) END" % (a, b, a, b)))
+    for a in ("balance", "fhs", "liquidity_runway", "spend_velocity_ratio")
+    for b in ("balance", "fhs", "liquidity_runway", "spend_velocity_ratio")) + """
+  ], recursive := true) FROM population)"""
+
+FEATURE_TARGET_CORRELATION = _with(_BASE) + """,
+feat AS (
+  SELECT customer_id, avg(balance) AS bal_mean, coalesce(stddev_samp(balance), 0) AS bal_std,
+         min(balance) AS bal_min, max(balance) AS bal_max, coalesce(regr_slope(balance, i), 0) AS bal_trend,
+         CASE WHEN avg(balance) = 0 THEN 0.0 ELSE coalesce(stddev_samp(balance), 0) / abs(avg(balance)) END AS bal_cv,
+         avg(fhs) AS fhs_mean, coalesce(stddev_samp(fhs), 0) AS fhs_std, avg(liquidity_runway) AS runway_mean,
+         avg(spend_velocity_ratio) AS vel_mean, max(spend_velocity_ratio) AS vel_max
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY date) - 1 AS i FROM population)
+  GROUP BY customer_id),
+enc AS (
+  SELECT f.*, CASE p.risk_tier WHEN 'Low' THEN 0.0 WHEN 'Medium' THEN 1.0 WHEN 'High' THEN 2.0 END AS code
+  FROM feat f JOIN profiles p USING (customer_id)),
+r AS (
+  SELECT unnest([
+""" + ",\n".join(
+    "    {'feature': '%s', 'r': CASE WHEN stddev_pop(%s) > 0 AND stddev_pop(code) > 0 THEN corr(%s, code) END}" % (f, f, f)
+    for f in ("bal_mean", "bal_std", "bal_min", "bal_max", "bal_trend", "bal_cv", "fhs_mean", "fhs_std",
+              "runway_mean", "vel_mean", "vel_max")) + """
+  ], recursive := true) FROM enc)
+SELECT feature, r, abs(r) AS abs_r,
+       CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, feature) AS INTEGER) AS rank FROM r"""
+
 
 def all_queries() -> dict[str, str]:
     """Report name -> reference SQL."""
@@ -586,4 +621,6 @@ def all_queries() -> dict[str, str]:
         "forecast_vs_naive_rmse": FORECAST_VS_NAIVE_RMSE,
         "segment_timeline": SEGMENT_TIMELINE,
         "customer_timeline": CUSTOMER_TIMELINE,
+        "correlation_matrix": CORRELATION_MATRIX,
+        "feature_target_correlation": FEATURE_TARGET_CORRELATION,
     }

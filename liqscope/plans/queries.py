@@ -16,6 +16,7 @@ from liqscope.operators import segment_reports as sr
 from liqscope.operators import stats as sx
 from liqscope.operators import stress as st
 from liqscope.plans.workspace import RiskWorkspace
+from liqscope.streaming import feed
 
 # Customer and segment shown by the single-customer and picker views when none is chosen.
 DEFAULT_CUSTOMER = "CB0000000007"
@@ -366,3 +367,10 @@ def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, root)
     target = rp.features_with_profile(ws.features, ws.profiles).select("customer_id", "target")
     return sx.feature_target_correlation(ws.features.join(target, "customer_id"), MODEL_FEATURES)
+
+
+# Streams ---------------------------------------------------------------------------------
+
+stream_daily_balances = feed.stream_daily_balances
+stream_overdraft_alerts = feed.stream_overdraft_alerts
+stream_segment_flows = feed.stream_segment_flows

@@ -564,6 +564,24 @@ r AS (
 SELECT feature, r, abs(r) AS abs_r,
        CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, feature) AS INTEGER) AS rank FROM r"""
 
+# Streams (their final state after the whole feed) ------------------------------------------
+
+STREAM_DAILY_BALANCES = _with(_BASE) + """
+SELECT f.customer_id, f.d AS date, CAST(f.in_c - f.out_c AS DOUBLE) / 100 AS day_net,
+       CAST(f.n_txns AS BIGINT) AS txn_count, CAST(p.bal_c AS DOUBLE) / 100 AS balance
+FROM flows f JOIN panel_c p ON p.customer_id = f.customer_id AND p.date = f.d"""
+
+STREAM_OVERDRAFT_ALERTS = _with(_BASE) + """
+SELECT customer_id, max(segment) AS segment, min(date) AS first_overdraft_date,
+       CAST(arg_min(bal_c, date) AS DOUBLE) / 100 AS balance_at_alert, CAST(count(*) AS BIGINT) AS days_below_zero
+FROM panel_c WHERE bal_c < 0 GROUP BY customer_id"""
+
+STREAM_SEGMENT_FLOWS = _with(_BASE) + """
+SELECT lower(trim(a.segment)) AS segment, f.d AS date, CAST(sum(f.in_c) AS DOUBLE) / 100 AS inflow,
+       CAST(sum(f.out_c) AS DOUBLE) / 100 AS outflow, CAST(sum(f.n_txns) AS BIGINT) AS n_txns,
+       CAST(count(*) AS BIGINT) AS n_customers
+FROM flows f JOIN accounts a USING (customer_id) GROUP BY 1, 2"""
+
 
 def all_queries() -> dict[str, str]:
     """Report name -> reference SQL."""
@@ -623,4 +641,7 @@ def all_queries() -> dict[str, str]:
         "customer_timeline": CUSTOMER_TIMELINE,
         "correlation_matrix": CORRELATION_MATRIX,
         "feature_target_correlation": FEATURE_TARGET_CORRELATION,
+        "stream_daily_balances": STREAM_DAILY_BALANCES,
+        "stream_overdraft_alerts": STREAM_OVERDRAFT_ALERTS,
+        "stream_segment_flows": STREAM_SEGMENT_FLOWS,
     }

@@ -44,9 +44,22 @@ INPUTS = {
 }
 
 
+_TYPES = {
+    "STRING": T.StringType(), "DATE": T.DateType(), "DOUBLE": T.DoubleType(), "BIGINT": T.LongType(),
+    "INT": T.IntegerType(), "BOOLEAN": T.BooleanType(), "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
 def ddl(text: str) -> T.StructType:
-    """Parse a `name TYPE, ...` schema string into a StructType."""
-    return T._parse_datatype_string(text)
+    """Build a StructType from `name TYPE, ...` with the flat column types used here.
+
+    Works without a running SparkSession, so modules can be imported on executors.
+    """
+    fields = []
+    for item in text.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()]))
+    return T.StructType(fields)
 
 
 # Result tables, in the column order they are written.

@@ -29,39 +29,44 @@ def _group_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str
 
 
 def _ranked_parts(df: DataFrame, keys: Sequence[str], value: str,
-                  buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, DataFrame]:
+                  buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Value runs per group with exact positions, and each bucket's row range.
 
     Buckets are cut at approximate quantiles of the distinct values, which
-    bounds the number of (value, count) runs one window task sorts.
+    bounds the number of (value, count) runs one window task sorts. With a
+    `weight` column, `_w` and `_below_w` carry its sums alongside the counts.
     """
     df, gk = _group_keys(df, keys)
+    w = F.col(weight).cast("double") if weight else F.lit(0.0)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*gk, F.col(value).cast("double").alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_c")))
+              .agg(F.count(F.lit(1)).alias("_c"), F.sum(w).alias("_w")))
     grid = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*gk).agg(F.sum("_c").alias("_n"), F.percentile_approx("_v", grid, 10000).alias("_edges"))
     counts = join_null_safe(counts, edges, gk)
     counts = counts.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_v")))).drop("_edges")
-    per_bucket = counts.groupBy(*gk, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
-    bounds = per_bucket.withColumn(
-        "_end", F.sum("_bc").over(Window.partitionBy(*gk).orderBy("_b"))).withColumn(
-        "_offset", F.col("_end") - F.col("_bc")).drop("_bc")
+    per_bucket = counts.groupBy(*gk, "_b").agg(F.sum("_c").alias("_bc"), F.sum("_w").alias("_bw"),
+                                               F.first("_n").alias("_n"))
+    by_bucket = Window.partitionBy(*gk).orderBy("_b")
+    bounds = (per_bucket.withColumn("_end", F.sum("_bc").over(by_bucket))
+              .withColumn("_offset", F.col("_end") - F.col("_bc"))
+              .withColumn("_offset_w", F.sum("_bw").over(by_bucket) - F.col("_bw")).drop("_bc", "_bw"))
     inner = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = join_null_safe(counts.drop("_n"), bounds, [*gk, "_b"]).withColumn(
-        "_below", F.col("_offset") + F.coalesce(F.sum("_c").over(inner), F.lit(0)))
-    return ranked.drop("_offset", "_end"), bounds
+    ranked = (join_null_safe(counts.drop("_n"), bounds, [*gk, "_b"])
+              .withColumn("_below", F.col("_offset") + F.coalesce(F.sum("_c").over(inner), F.lit(0)))
+              .withColumn("_below_w", F.col("_offset_w") + F.coalesce(F.sum("_w").over(inner), F.lit(0.0))))
+    return ranked.drop("_offset", "_end", "_offset_w"), bounds.drop("_offset_w")
 
 
 def ranked_values(df: DataFrame, keys: Sequence[str], value: str,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> DataFrame:
     """Distinct non-null values per group with their exact position in the group's order.
 
     Returns keys..., `_v` (the value as double), `_c` (rows with that value),
     `_below` (rows of the group with a smaller value), `_n` (non-null rows of
     the group) and `_b` (bucket index). With no keys the whole frame is one group.
     """
-    ranked, _ = _ranked_parts(df, keys, value, buckets)
+    ranked, _ = _ranked_parts(df, keys, value, buckets, weight)
     return ranked if list(keys) else ranked.drop("_all")
 
 

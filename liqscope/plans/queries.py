@@ -6,15 +6,23 @@ These are the entry points a data team schedules or calls from a notebook.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeansModel
+from pyspark.sql import functions as F
 
 from liqscope.operators import anomalies as an
+from liqscope.operators import briefs as br
 from liqscope.operators import forecast as fc
+from liqscope.operators import ml
 from liqscope.operators import profiling as pf
 from liqscope.operators import reports as rp
 from liqscope.operators import segment_reports as sr
 from liqscope.operators import stats as sx
 from liqscope.operators import stress as st
+from liqscope.plans import jobs
 from liqscope.plans.workspace import RiskWorkspace
 from liqscope.streaming import feed
 
@@ -374,3 +382,111 @@ def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
 stream_daily_balances = feed.stream_daily_balances
 stream_overdraft_alerts = feed.stream_overdraft_alerts
 stream_segment_flows = feed.stream_segment_flows
+
+
+# Models ----------------------------------------------------------------------------------
+
+def stratified_split(spark: SparkSession, root: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+    ws = _ws(spark, root)
+    frame = rp.features_with_profile(ws.features, ws.profiles)
+    return ml.stratified_split(frame, "target", "customer_id", test, seed).select("customer_id", "target", "split")
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return ml.standardize(ws.features, ml.CLUSTER_FEATURES).select("customer_id", *ml.CLUSTER_FEATURES)
+
+
+def segment_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    scaled = ml.standardize(ws.features, ml.CLUSTER_FEATURES)
+    per_point = ml.silhouette(scaled, "customer_id", "segment", ml.CLUSTER_FEATURES)
+    return ml.silhouette_summary(per_point, "segment")
+
+
+def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    scaled = ml.standardize(ws.features, ml.CLUSTER_FEATURES)
+    return ml.pca_projection(scaled, ml.CLUSTER_FEATURES)
+
+
+def _trained(spark: SparkSession, root: str):
+    ws = _ws(spark, root)
+    models, scored = ml.train_classifiers(ml.model_frame(ws))
+    return ws, models, scored
+
+
+def risk_classifier_training(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    ws = _ws(spark, root)
+    return ml.risk_classifier_metrics(ws, model_dir or jobs.fresh_dir(spark, "models"))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    _, _, scored = _trained(spark, root)
+    points, auc = ml.roc_curves(scored)
+    return points.join(auc, ["model", "class"])
+
+
+def best_model(spark: SparkSession, root: str) -> DataFrame:
+    _, _, scored = _trained(spark, root)
+    return ml.best_model(ml.classifier_metrics(scored))
+
+
+def customer_clustering(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    return ml.cluster_sweep_report(_ws(spark, root), model_dir or jobs.fresh_dir(spark, "models"))
+
+
+def cluster_alignment(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    ws = _ws(spark, root)
+    vectors = ml.cluster_vectors(ws)
+    model = ml.fit_kmeans(vectors, k)
+    labelled = model.transform(vectors).withColumn("cluster", F.col("prediction").cast("int"))
+    return ml.cluster_alignment(labelled)
+
+
+def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the models, reload them from storage and score every customer."""
+    ws = _ws(spark, root)
+    model_dir = jobs.fresh_dir(spark, "models")
+    ml.risk_classifier_metrics(ws, model_dir)
+    vectors = ml.cluster_vectors(ws)
+    ml.fit_kmeans(vectors, 8).save(os.path.join(model_dir, "kmeans"))
+    frame = ml.model_frame(ws)
+    out = frame.select("customer_id")
+    logistic = PipelineModel.load(os.path.join(model_dir, "logistic"))
+    forest = PipelineModel.load(os.path.join(model_dir, "forest"))
+    kmeans = KMeansModel.load(os.path.join(model_dir, "kmeans"))
+    scaled = ml.standardize(frame, ml.CLASSIFIER_FEATURES)
+    for name, model, data in (("logistic_tier", logistic, scaled), ("forest_tier", forest, frame)):
+        labels = F.array(*[F.lit(x) for x in model.stages[0].labels])
+        pred = model.transform(data).select(
+            "customer_id", F.element_at(labels, F.col("prediction").cast("int") + 1).alias(name))
+        out = out.join(pred, "customer_id")
+    clusters = kmeans.transform(vectors).select("customer_id", F.col("prediction").cast("int").alias("cluster"))
+    return out.join(clusters, "customer_id")
+
+
+# Briefs ------------------------------------------------------------------------------------
+
+def segment_briefs(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return br.segment_briefs(sr.segment_deep_dive(ws.forecast_meta, ws.segment_exposure), ws.segment_dim)
+
+
+def customer_briefs(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    detail = rp.customer_detail(ws.population, ws.snapshot, ws.profiles, ws.forecast_meta, ws.segment_dim, ws.params)
+    return br.customer_briefs(detail, st.forecast_at_day(ws.profiles, ws.forecasts, 14))
+
+
+# Jobs --------------------------------------------------------------------------------------
+
+segment_balance_forecast = jobs.segment_balance_forecast
+customer_balance_forecast = jobs.customer_balance_forecast
+customer_holt_winters_forecast = jobs.customer_holt_winters_forecast
+holt_trend_forecast = jobs.holt_trend_forecast
+statistical_tests_report = jobs.statistical_tests_report
+publish_tables = jobs.publish_tables
+export_csv_tables = jobs.export_csv_tables
+dashboard_table_load = jobs.dashboard_table_load
+nightly_risk_run = jobs.nightly_risk_run

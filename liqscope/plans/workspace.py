@@ -33,6 +33,9 @@ class RiskWorkspace:
         self.root = root
         self.params = params
 
+    def materialized(self, df: DataFrame) -> DataFrame:
+        return materialize(df)
+
     # Raw inputs -----------------------------------------------------------
     @cached_property
     def txns(self) -> DataFrame:

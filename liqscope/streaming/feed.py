@@ -59,23 +59,31 @@ def _plain(v):
     return v.item() if hasattr(v, "item") else v
 
 
+_VERSION_COLUMNS = ["txn_id", "customer_id", "ts", "amount_cents", "sign"]
+
+
 def latest_versions(key, deliveries: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Per txn_id: retract the remembered version and add the new one when a later booking arrives."""
-    rows = pd.concat(list(deliveries), ignore_index=True)
-    newest = rows.loc[rows["booked_at"].idxmax()]
+    newest = None
+    for pdf in deliveries:
+        booked = pdf["booked_at"].to_numpy()
+        i = int(booked.argmax())
+        if newest is None or booked[i] > newest[0]:
+            newest = (booked[i], pdf["customer_id"].iat[i], pdf["ts"].iat[i], pdf["amount_cents"].iat[i])
+    if newest is None:
+        return
     txn_id = int(key[0])
-    out = []
+    version = (_plain(newest[1]), _plain(newest[2]), _plain(newest[3]))
+    booked_at = _plain(pd.Timestamp(newest[0]))
     if state.exists:
         old_booked, old_customer, old_ts, old_amount = state.get
-        if pd.Timestamp(newest["booked_at"]) <= pd.Timestamp(old_booked):
+        if booked_at <= old_booked:
             return
-        out.append((txn_id, old_customer, old_ts, old_amount, -1))
-    version = (_plain(newest["customer_id"]), _plain(newest["ts"]), _plain(newest["amount_cents"]))
-    out.append((txn_id, *version, 1))
-    state.update((_plain(newest["booked_at"]), *version))
-    frame = pd.DataFrame(out, columns=["txn_id", "customer_id", "ts", "amount_cents", "sign"])
-    frame["amount_cents"] = frame["amount_cents"].astype("Int64")
-    yield frame
+        rows = [(txn_id, old_customer, old_ts, old_amount, -1), (txn_id, *version, 1)]
+    else:
+        rows = [(txn_id, *version, 1)]
+    state.update((booked_at, *version))
+    yield pd.DataFrame.from_records(rows, columns=_VERSION_COLUMNS).astype({"amount_cents": "Int64"})
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -94,8 +94,25 @@ def recent_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return an.recent_anomalies(_ws(spark, root).anomalies)
 
 
+def _one_customer(spark: SparkSession, root: str, customer_id: str) -> RiskWorkspace:
+    """A workspace restricted to one account.
+
+    Every measure of an account depends only on its own records. A record's
+    latest version can name another account than an earlier one, so the
+    workspace keeps every version of each transaction that ever named this
+    account (the filter is pushed into the Parquet scan), and the usual
+    de-duplication then picks the latest.
+    """
+    ws = _ws(spark, root)
+    one = F.col("customer_id") == customer_id
+    touched = ws.txns.where(one).select("txn_id").distinct()
+    ws.__dict__["txns"] = ws.txns.join(touched, "txn_id", "left_semi")
+    ws.__dict__["accounts"] = ws.accounts.where(one)
+    return ws
+
+
 def anomaly_markers(spark: SparkSession, root: str, customer_id: str = DEFAULT_CUSTOMER) -> DataFrame:
-    return an.anomaly_markers(_ws(spark, root).anomalies, customer_id)
+    return an.anomaly_markers(_one_customer(spark, root, customer_id).anomalies, customer_id)
 
 
 def trailing_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +129,7 @@ def band_anomalies(spark: SparkSession, root: str) -> DataFrame:
 # Views and filters ----------------------------------------------------------------
 
 def customer_balance_trend(spark: SparkSession, root: str, customer_id: str = DEFAULT_CUSTOMER) -> DataFrame:
-    return rp.customer_balance_trend(_ws(spark, root).population, customer_id)
+    return rp.customer_balance_trend(_one_customer(spark, root, customer_id).population, customer_id)
 
 
 def segment_customers(spark: SparkSession, root: str, segment: str = DEFAULT_SEGMENT) -> DataFrame:

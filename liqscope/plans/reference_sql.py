@@ -582,6 +582,104 @@ SELECT lower(trim(a.segment)) AS segment, f.d AS date, CAST(sum(f.in_c) AS DOUBL
        CAST(count(*) AS BIGINT) AS n_customers
 FROM flows f JOIN accounts a USING (customer_id) GROUP BY 1, 2"""
 
+# Tiers, scenarios and headline figures ------------------------------------------------------
+
+_TIER_PAIRS = """,
+pairs AS (
+  SELECT p.risk_tier AS actual,
+         CASE WHEN m.forecast_fhs_day30 < 35 THEN 'High' WHEN m.forecast_fhs_day30 < 60 THEN 'Medium'
+              ELSE 'Low' END AS predicted
+  FROM profiles p JOIN fmeta m USING (customer_id))
+"""
+
+TIER_MIGRATION_MATRIX = _with(_BASE, _FORECAST, _TIER_PAIRS) + """
+SELECT a.t AS actual, b.t AS predicted, CAST(count(p.actual) AS BIGINT) AS n
+FROM (VALUES ('High'), ('Medium'), ('Low')) a(t) CROSS JOIN (VALUES ('High'), ('Medium'), ('Low')) b(t)
+LEFT JOIN pairs p ON p.actual = a.t AND p.predicted = b.t GROUP BY a.t, b.t"""
+
+SPEND_SCENARIO = _with(_BASE, _FORECAST) + """
+SELECT f.customer_id, f.date, s.scenario_id, f.balance_pred - s.spend_amount AS balance_pred,
+       f.balance_upper - s.spend_amount AS balance_upper, f.balance_lower - s.spend_amount AS balance_lower,
+       f.naive_balance - s.spend_amount AS naive_balance, f.balance_stressed - s.spend_amount AS balance_stressed
+FROM forecasts f CROSS JOIN scenarios s"""
+
+SCENARIO_BREACH_RATES = _with(_BASE, _FORECAST) + """,
+b AS (SELECT f.customer_id, s.scenario_id, s.spend_amount, min(f.balance_stressed - s.spend_amount) < 0 AS breach
+      FROM forecasts f CROSS JOIN scenarios s GROUP BY 1, 2, 3)
+SELECT p.segment, b.scenario_id, b.spend_amount, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE b.breach) AS BIGINT) AS breaching,
+       100.0 * count(*) FILTER (WHERE b.breach) / count(*) AS breach_pct
+FROM b JOIN profiles p USING (customer_id) WHERE p.segment IS NOT NULL GROUP BY 1, 2, 3"""
+
+PORTFOLIO_KPIS = _with(_BASE, _FORECAST) + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM fmeta WHERE overdraft_days > 0) AS customers_at_risk,
+       (SELECT CAST(count(*) AS BIGINT) FROM anomalies WHERE anomaly_severity = 'CRITICAL_EWS') AS critical_signals,
+       (SELECT segment FROM fmeta WHERE segment IS NOT NULL GROUP BY segment
+        ORDER BY avg(overdraft_days) DESC, segment LIMIT 1) AS riskiest_segment,
+       (SELECT CAST(count(*) AS BIGINT) FROM profiles WHERE risk_tier = 'Low') AS upsell_ready"""
+
+CUSTOMER_DETAIL = _with(_BASE, _FORECAST) + """,
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY date DESC) AS rn
+                          FROM population) WHERE rn = 1)
+SELECT l.customer_id, l.segment, p.risk_tier, d.opportunity, coalesce(l.balance, 0.0) AS balance,
+       coalesce(l.fhs, 0.0) AS fhs, coalesce(l.liquidity_runway, 0.0) AS liquidity_runway,
+       coalesce(l.spend_velocity_ratio, 1.0) AS spend_velocity_ratio,
+       CASE WHEN coalesce(l.fhs, 0.0) < 35 THEN 'RED' WHEN coalesce(l.fhs, 0.0) < 60 THEN 'AMBER' ELSE 'GREEN' END AS band,
+       CAST(coalesce(m.overdraft_days, 0) AS BIGINT) AS overdraft_days,
+       coalesce(m.min_forecast_balance, 0.0) AS min_forecast_balance,
+       coalesce(m.forecast_fhs_day14, 0.0) AS forecast_fhs_day14,
+       coalesce(l.spend_velocity_ratio, 1.0) > 1.3 AS watch
+FROM latest l LEFT JOIN profiles p USING (customer_id) LEFT JOIN fmeta m USING (customer_id)
+LEFT JOIN segment_dim d ON d.segment = l.segment"""
+
+_FEATURES = """,
+feat AS (
+  SELECT customer_id, max(segment) AS segment, avg(balance) AS bal_mean, coalesce(stddev_samp(balance), 0) AS bal_std,
+         CASE WHEN avg(balance) = 0 THEN 0.0 ELSE coalesce(stddev_samp(balance), 0) / abs(avg(balance)) END AS bal_cv,
+         avg(fhs) AS fhs_mean, avg(liquidity_runway) AS runway_mean, avg(spend_velocity_ratio) AS vel_mean
+  FROM population GROUP BY customer_id),
+scaled AS (
+  SELECT customer_id, segment,
+         CASE WHEN stddev_pop(bal_mean) OVER () > 0 THEN (bal_mean - avg(bal_mean) OVER ()) / stddev_pop(bal_mean) OVER () ELSE 0.0 END AS bal_mean,
+         CASE WHEN stddev_pop(bal_std) OVER () > 0 THEN (bal_std - avg(bal_std) OVER ()) / stddev_pop(bal_std) OVER () ELSE 0.0 END AS bal_std,
+         CASE WHEN stddev_pop(bal_cv) OVER () > 0 THEN (bal_cv - avg(bal_cv) OVER ()) / stddev_pop(bal_cv) OVER () ELSE 0.0 END AS bal_cv,
+         CASE WHEN stddev_pop(fhs_mean) OVER () > 0 THEN (fhs_mean - avg(fhs_mean) OVER ()) / stddev_pop(fhs_mean) OVER () ELSE 0.0 END AS fhs_mean,
+         CASE WHEN stddev_pop(runway_mean) OVER () > 0 THEN (runway_mean - avg(runway_mean) OVER ()) / stddev_pop(runway_mean) OVER () ELSE 0.0 END AS runway_mean,
+         CASE WHEN stddev_pop(vel_mean) OVER () > 0 THEN (vel_mean - avg(vel_mean) OVER ()) / stddev_pop(vel_mean) OVER () ELSE 0.0 END AS vel_mean
+  FROM feat)
+"""
+
+STANDARDIZE_FEATURES = _with(_BASE, _FEATURES) + """
+SELECT customer_id, bal_mean, bal_std, bal_cv, fhs_mean, runway_mean, vel_mean FROM scaled"""
+
+SEGMENT_SILHOUETTE = _with(_BASE, _FEATURES) + """,
+pts AS (SELECT * FROM scaled WHERE segment IS NOT NULL),
+d AS (SELECT a.customer_id, a.segment AS own, b.segment AS other,
+             sum(sqrt(power(a.bal_mean - b.bal_mean, 2) + power(a.bal_std - b.bal_std, 2) + power(a.bal_cv - b.bal_cv, 2)
+                 + power(a.fhs_mean - b.fhs_mean, 2) + power(a.runway_mean - b.runway_mean, 2)
+                 + power(a.vel_mean - b.vel_mean, 2))) AS total,
+             count(*) FILTER (WHERE a.customer_id <> b.customer_id) AS cnt
+      FROM pts a CROSS JOIN pts b GROUP BY 1, 2, 3),
+ab AS (SELECT customer_id, own,
+              max(CASE WHEN own = other AND cnt > 0 THEN total / cnt END) AS a,
+              min(CASE WHEN own <> other THEN total / cnt END) AS b
+       FROM d GROUP BY 1, 2),
+s AS (SELECT customer_id, own AS segment,
+             CASE WHEN a IS NULL OR b IS NULL OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s FROM ab)
+SELECT segment, CAST(count(*) AS BIGINT) AS n, avg(s) AS silhouette FROM s GROUP BY segment
+UNION ALL
+SELECT '*', CAST(count(*) AS BIGINT), CASE WHEN count(DISTINCT segment) > 1 THEN avg(s) ELSE 0.0 END FROM s"""
+
+FEATURES_WITH_PROFILE = _with(_BASE) + """,
+feat AS (SELECT customer_id, max(segment) AS segment, avg(fhs) AS fhs_mean, avg(balance) AS bal_mean
+         FROM population GROUP BY customer_id),
+j AS (SELECT f.*, p.risk_tier FROM feat f LEFT JOIN profiles p USING (customer_id))
+SELECT customer_id, segment, fhs_mean, bal_mean, risk_tier,
+       CASE WHEN (SELECT bool_or(risk_tier IS NULL) FROM j)
+            THEN CASE WHEN fhs_mean <= 30 THEN 'High' WHEN fhs_mean <= 70 THEN 'Medium' ELSE 'Low' END
+            ELSE risk_tier END AS target
+FROM j"""
+
 
 def all_queries() -> dict[str, str]:
     """Report name -> reference SQL."""
@@ -644,4 +742,12 @@ def all_queries() -> dict[str, str]:
         "stream_daily_balances": STREAM_DAILY_BALANCES,
         "stream_overdraft_alerts": STREAM_OVERDRAFT_ALERTS,
         "stream_segment_flows": STREAM_SEGMENT_FLOWS,
+        "tier_migration_matrix": TIER_MIGRATION_MATRIX,
+        "spend_scenario": SPEND_SCENARIO,
+        "scenario_breach_rates": SCENARIO_BREACH_RATES,
+        "portfolio_kpis": PORTFOLIO_KPIS,
+        "customer_detail": CUSTOMER_DETAIL,
+        "standardize_features": STANDARDIZE_FEATURES,
+        "segment_silhouette": SEGMENT_SILHOUETTE,
+        "features_with_profile": FEATURES_WITH_PROFILE,
     }

@@ -102,13 +102,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          distance: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, with all its columns.
+    """Keep one document of each group of near-duplicates, the one with the smallest id, with all its columns.
 
-    Rows that repeat the kept id all stay.
+    Of rows that repeat the kept id one stays, the smallest by its columns in order. Rows without an id
+    cannot be told apart and all stay.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, distance)
-    kept = found.where("id = component_id").select(F.col("id").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col] == F.col("_kept"), "left_semi")
+    found = near_duplicates(docs.where(docs[id_col].isNotNull()), id_col, text_col, shingle, distance)
+    kept = stash(found.where("id = component_id").groupBy(F.col("id").alias("_kept")).agg(F.count("*").alias("_rows")))
+    chosen = lambda some: docs.join(kept.where(some), docs[id_col] == F.col("_kept"), "left_semi")
+    repeated = chosen("_rows > 1").groupBy(F.col(id_col).alias("_kept")).agg(
+        F.min(F.struct(*(docs[c] for c in docs.columns))).alias("_row")).select("_row.*")
+    return chosen("_rows = 1").union(repeated).union(docs.where(docs[id_col].isNull()))
 
 
 def near_duplicate_documents(spark, folder: str) -> DataFrame:

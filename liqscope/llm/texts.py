@@ -34,9 +34,13 @@ def blocks(texts: pa.Array, max_rows: int = 1 << 30) -> Iterator[tuple[int, int,
         row = stop
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text the number of words before it (one more entry)."""
-    solid = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each text the number of words before it (one more entry).
+
+    `between` tells for each of the 256 bytes whether it separates words.
+    """
+    solid = ~between[data]
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = solid[1:] & solid[:-1]
     joined[offsets] = False

@@ -48,7 +48,10 @@ def test_empty_table_and_repeated_rows(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     twice = documents(spark, ["a b c d", "e f g h"]).union(documents(spark, ["a b c d"]))
     assert simhash.near_duplicates(twice).count() == 3
-    assert simhash.drop_near_duplicates(twice.withColumn("node", F.lit(1)).withColumn("id", F.lit("x"))).count() == 3
+    odd = twice.withColumn("node", F.lit(1)).withColumn("id", F.lit("x"))
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(odd).collect()) == [0, 1]
+    nameless = twice.withColumn("doc_id", F.lit(None).cast("long"))
+    assert simhash.drop_near_duplicates(nameless).count() == 3
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

@@ -77,10 +77,13 @@ def read_published(spark: SparkSession, store: str, name: str) -> DataFrame | No
 
 
 def export_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each table as CSV with a header into `<out_dir>/<table>`; counts are read back."""
+    """Write each table as CSV with a header into a new version folder of `<out_dir>/<table>`; counts are read back.
+
+    The newest complete version counts, so a rerun replaces the tables without deleting anything.
+    """
     rows = []
     for name, df in tables.items():
-        target = os.path.join(out_dir, name)
+        target = os.path.join(out_dir, name, new_version())
         out = df.select(*[F.date_format(c, "yyyy-MM-dd").alias(c) if t == "date" else F.col(c)
                           for c, t in df.dtypes])
         out.write.option("header", True).csv(target)
@@ -102,7 +105,7 @@ def load_dashboard_tables(spark: SparkSession, store: str | None, csv_dir: str |
             continue
         csv_path = os.path.join(csv_dir, name) if csv_dir else None
         if csv_path and exists(spark, csv_path):
-            out[name] = ("csv", read_csv_table(spark, csv_path, schema))
+            out[name] = ("csv", read_csv_table(spark, latest_version(spark, csv_path) or csv_path, schema))
             continue
         out[name] = ("empty", spark.createDataFrame([], schema))
     return out

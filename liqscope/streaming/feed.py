@@ -2,24 +2,24 @@
 
 Design:
 
-* The feed is read as a file stream. Redelivered records are resolved by a
-  stateful operator keyed by txn_id (`applyInPandasWithState`, state in
-  Spark's state store under the query checkpoint, hash-partitioned by
-  txn_id, so evenly spread). It remembers the latest-booked version of
-  each transaction; when a later-booked delivery arrives it emits the old
-  version with sign -1 and the new one with sign +1, and a copy or an
-  older delivery emits nothing. A re-send thus never counts twice,
-  however late, and the kept version is always the last booked.
-* Each micro-batch is handled in `foreachBatch`: valid signed records are summed
-  per (customer, day) first (so a very busy account reaches the join as
-  one row per day), kept only for known accounts, and written as that
-  batch's deltas under `deltas/batch=<id>`. Rewriting a batch's own
-  folder makes a replayed batch idempotent: after a restart nothing is
-  lost or counted twice.
+* The feed is read as a file stream and aggregated by txn_id (state in
+  Spark's state store, evenly spread): the last booked version of each
+  transaction and the number of its deliveries. Each micro-batch writes
+  the versions it changed; for transactions delivered more than once the
+  version that counted before is looked up and taken back. A re-send
+  thus never counts twice, however late, even if it moves a transaction
+  to another day or account.
+* Each micro-batch is handled in `foreachBatch`: signed valid records are
+  summed per (customer, day) and written as that batch's deltas under
+  `deltas/batch=<id>`. Rewriting a batch's own folder makes a replayed
+  batch idempotent: after a restart nothing is lost or counted twice.
 * The result tables are then upserted: only the partitions holding an
   affected customer (by hash bucket) or an affected day are recomputed
-  from all deltas and overwritten (dynamic partition overwrite). Late
-  records therefore update earlier days and every later balance.
+  from all deltas and overwritten (dynamic partition overwrite). Each of
+  them gets a marker row without values, so that a partition whose last
+  result was withdrawn is overwritten too; readers leave markers out.
+* Accounts that join the master between batches count as affected, with
+  all transactions that came before them.
 
 No record is dropped for lateness; there is no watermark because the
 business rule needs every record, and the state that grows is the set of
@@ -30,9 +30,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,45 +43,11 @@ BUCKETS = 64
 DELTAS = schemas.ddl("customer_id STRING, date DATE, in_c BIGINT, out_c BIGINT, n_txns BIGINT, "
                      "bucket INT, batch BIGINT")
 
-
-VERSIONS = schemas.ddl("txn_id BIGINT, customer_id STRING, ts TIMESTAMP_NTZ, amount_cents BIGINT, sign INT")
-VERSION_STATE = schemas.ddl("booked_at TIMESTAMP_NTZ, customer_id STRING, ts TIMESTAMP_NTZ, amount_cents BIGINT")
-
-
-def _plain(v):
-    """pandas/NumPy scalar to a plain Python value, with missing values as None."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v.item() if hasattr(v, "item") else v
-
-
-_VERSION_COLUMNS = ["txn_id", "customer_id", "ts", "amount_cents", "sign"]
-
-
-def latest_versions(key, deliveries: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per txn_id: retract the remembered version and add the new one when a later booking arrives."""
-    newest = None
-    for pdf in deliveries:
-        booked = pdf["booked_at"].to_numpy()
-        i = int(booked.argmax())
-        if newest is None or booked[i] > newest[0]:
-            newest = (booked[i], pdf["customer_id"].iat[i], pdf["ts"].iat[i], pdf["amount_cents"].iat[i])
-    if newest is None:
-        return
-    txn_id = int(key[0])
-    version = (_plain(newest[1]), _plain(newest[2]), _plain(newest[3]))
-    booked_at = _plain(pd.Timestamp(newest[0]))
-    if state.exists:
-        old_booked, old_customer, old_ts, old_amount = state.get
-        if booked_at <= old_booked:
-            return
-        rows = [(txn_id, old_customer, old_ts, old_amount, -1), (txn_id, *version, 1)]
-    else:
-        rows = [(txn_id, *version, 1)]
-    state.update((booked_at, *version))
-    yield pd.DataFrame.from_records(rows, columns=_VERSION_COLUMNS).astype({"amount_cents": "Int64"})
+VERSIONS = ("txn_id BIGINT, version STRUCT<booked_at: TIMESTAMP_NTZ, ts: TIMESTAMP_NTZ, amount_cents: BIGINT, "
+            "customer_id: STRING>, deliveries BIGINT, batch BIGINT")
+#: A column that every result row of a table fills and no marker row does.
+RESULT_VALUE = {"daily_balances": "txn_count", "overdraft_alerts": "days_below_zero", "segment_flows": "n_txns"}
+SEEN_ACCOUNTS = schemas.ddl("customer_id STRING, batch BIGINT")
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -124,43 +88,65 @@ class FeedStream:
         return reader.option("pathGlobFilter", name).parquet(folder)
 
     # One micro-batch --------------------------------------------------------------
-    def _deltas(self, batch: DataFrame) -> DataFrame:
-        """Signed valid records summed per (customer, day), known accounts only."""
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The versions that this batch brings, with sign 1, and those they replace, with sign -1."""
+        self._write_batch(batch, "versions", batch_id)
+        versions = self.spark.read.schema(VERSIONS).parquet(self.path("versions"))
+        new = versions.where(F.col("batch") == batch_id)
+        again = new.where("deliveries > 1").select("txn_id")
+        old = (versions.where(F.col("batch") < batch_id).join(again, "txn_id", "left_semi")
+               .groupBy("txn_id").agg(F.max("version").alias("version")))
+        return (new.select("version.*", F.lit(1).alias("sign"))
+                .unionByName(old.select("version.*", F.lit(-1).alias("sign"))))
+
+    def _deltas(self, changes: DataFrame) -> DataFrame:
+        """Signed valid records summed per (customer, day); sums that cancel out are left out."""
         d = F.to_date("ts")
         amt = F.col("amount_cents") * F.col("sign")
         raw = F.col("amount_cents")
-        valid = batch.where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull() & raw.isNotNull()
-                            & (d >= F.lit(self.p.span_start)) & (d <= F.lit(self.p.span_end)))
+        valid = changes.where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull() & raw.isNotNull()
+                              & (d >= F.lit(self.p.span_start)) & (d <= F.lit(self.p.span_end)))
         daily = valid.groupBy("customer_id", d.alias("date")).agg(
             F.sum(F.when(raw > 0, amt).otherwise(0)).alias("in_c"),
             F.sum(F.when(raw < 0, -amt).otherwise(0)).alias("out_c"),
             F.sum("sign").cast("long").alias("n_txns"))
-        known = daily.join(self.master.select("customer_id"), "customer_id", "left_semi")
-        return known.withColumn("bucket", _bucket())
+        return daily.where("in_c <> 0 or out_c <> 0 or n_txns <> 0").withColumn("bucket", _bucket())
 
-    def _write_partitions(self, df: DataFrame, name: str, by: list[str]) -> None:
+    def _write_partitions(self, df: DataFrame, name: str, by: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*by).parquet(self.path(name)))
-
-    def _all_deltas(self) -> DataFrame:
-        return self.spark.read.schema(DELTAS).parquet(self.path("deltas"))
+         .partitionBy(by).parquet(self.path(name)))
+
+    def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        self._write_partitions(df.withColumn("batch", F.lit(batch_id).cast("long")), name, "batch")
+
+    def _replace(self, df: DataFrame, name: str, affected: DataFrame) -> None:
+        """Overwrite the partitions named by the one column of `affected`, also those without rows in `df`."""
+        by = affected.columns[0]
+        self._write_partitions(df.unionByName(affected, allowMissingColumns=True).repartition(by), name, by)
+
+    def _new_accounts(self, batch_id: int) -> DataFrame:
+        """Accounts of the master that no earlier batch has seen."""
+        accounts = self.master.select("customer_id")
+        if batch_id:
+            seen = self.spark.read.schema(SEEN_ACCOUNTS).parquet(self.path("seen_accounts"))
+            accounts = accounts.join(seen.where(F.col("batch") < batch_id), "customer_id", "left_anti")
+        self._write_batch(accounts, "seen_accounts", batch_id)
+        return (self.spark.read.schema(SEEN_ACCOUNTS).parquet(self.path("seen_accounts"))
+                .where(F.col("batch") == batch_id).select("customer_id"))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deltas = self._deltas(batch)
-        self._write_partitions(deltas.withColumn("batch", F.lit(batch_id).cast("long")), "deltas", ["batch"])
-        everything = self._all_deltas()
+        self._write_batch(self._deltas(self._changes(batch, batch_id)), "deltas", batch_id)
+        everything = self.spark.read.schema(DELTAS).parquet(self.path("deltas"))
         mine = everything.where(F.col("batch") == batch_id)
-        if batch_id == 0:
-            buckets = self.master.select(_bucket().alias("bucket")).distinct()
-        else:
-            buckets = mine.select("bucket").distinct()
-        days = mine.select("date").distinct()
+        joined = self._new_accounts(batch_id)
+        buckets = mine.select("bucket").union(joined.select(_bucket())).distinct()
+        days = mine.select("date").union(everything.join(joined, "customer_id", "left_semi").select("date")).distinct()
         daily = self.daily_table(everything.join(buckets, "bucket", "left_semi"))
-        self._write_partitions(daily, "daily_balances", ["bucket"])
+        self._replace(daily, "daily_balances", buckets)
         accounts = self.master.withColumn("bucket", _bucket()).join(buckets, "bucket", "left_semi")
-        self._write_partitions(self.alerts_table(daily, accounts), "overdraft_alerts", ["bucket"])
+        self._replace(self.alerts_table(daily, accounts), "overdraft_alerts", buckets)
         flows = self.segment_flows_table(everything.join(days, "date", "left_semi"))
-        self._write_partitions(flows.withColumn("day", F.col("date")), "segment_flows", ["day"])
+        self._replace(flows.withColumn("day", F.col("date")), "segment_flows", days.select(F.col("date").alias("day")))
 
     # Derived tables (batch logic over deltas) ------------------------------------
     def daily_table(self, deltas: DataFrame) -> DataFrame:
@@ -214,15 +200,16 @@ class FeedStream:
         """Process everything available now, then stop; resumable from the checkpoint."""
         deliveries = self.source().select("txn_id", "customer_id", "ts", "booked_at", "amount_cents") \
             .where(F.col("txn_id").isNotNull())
-        stream = deliveries.groupBy("txn_id").applyInPandasWithState(
-            latest_versions, VERSIONS, VERSION_STATE, "append", "NoTimeout")
-        query = (stream.writeStream.foreachBatch(self.handle_batch)
+        version = F.struct("booked_at", "ts", "amount_cents", "customer_id")
+        stream = deliveries.groupBy("txn_id").agg(F.max(version).alias("version"), F.count("*").alias("deliveries"))
+        query = (stream.writeStream.outputMode("update").foreachBatch(self.handle_batch)
                  .option("checkpointLocation", self.path("_checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A result table without the marker rows."""
+        return self.spark.read.parquet(self.path(name)).where(F.col(RESULT_VALUE[name]).isNotNull())
 
     def run_to_end(self) -> "FeedStream":
         self.run_available()

@@ -1,5 +1,6 @@
 """The feed stream survives a stop and restart and ends equal to the batch panel."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from liqscope.plans import reference_sql
-from liqscope.sources import tables
+from liqscope.sources import store, tables
 from liqscope.streaming.feed import FeedStream
 from tests.compare import compare
 
@@ -47,3 +48,50 @@ def test_restart_without_loss_or_double_count(spark, sf0001):
                      ("stream_segment_flows", fs.segment_flows())):
         problems = compare(df, sf0001, reference_sql.all_queries()[name])
         assert not problems, name + "\n" + "\n".join(problems)
+
+
+def _deliver(spark, folder, name, rows):
+    """One more file of the feed; rows are (txn_id, customer_id, day, hour of booking, amount in cents)."""
+    cols = "txn_id long, customer_id string, ts timestamp_ntz, booked_at timestamp_ntz, amount_cents long, " \
+           "channel string, description string"
+    made = [(i, c, dt.datetime(2026, 3, day), dt.datetime(2026, 6, 1, hour), cents, None, None)
+            for i, c, day, hour, cents in rows]
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(spark.createDataFrame(made, cols).coalesce(1).toArrow(), os.path.join(folder, name))
+
+
+def _accounts(spark, opening):
+    return spark.createDataFrame(
+        [(c, "gig_worker", cents, dt.date(2020, 1, 1), dt.datetime(2026, 1, 1)) for c, cents in opening.items()],
+        "customer_id string, segment string, opening_cents long, opened_on date, updated_at timestamp_ntz")
+
+
+def test_late_and_moved_records_withdraw_results(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    _deliver(spark, feed, "a.parquet", [(1, "A", 5, 1, -20000), (2, "B", 6, 1, 700), (3, "D", 7, 1, -500)])
+    first = FeedStream(spark, feed, _accounts(spark, {"A": 10000, "B": 0, "C": 0}), out)
+    first.run_available()
+    assert [(r.customer_id, r.balance_at_alert) for r in first.overdraft_alerts().collect()] == [("A", -100.0)]
+    # A late credit lifts A above zero, a re-send moves B's only record to C and another day, D and E join.
+    _deliver(spark, feed, "b.parquet", [(4, "A", 4, 2, 50000), (2, "C", 8, 2, 700), (1, "A", 5, 1, -20000)])
+    second = FeedStream(spark, feed, _accounts(spark, {"A": 10000, "B": 0, "C": 0, "D": 0, "E": -100}), out)
+    second.run_available()
+    days = {(r.customer_id, r.date.day, r.txn_count, r.balance) for r in second.daily_balances().collect()}
+    assert days == {("A", 4, 1, 600.0), ("A", 5, 1, 400.0), ("C", 8, 1, 7.0), ("D", 7, 1, -5.0)}
+    assert {(r.customer_id, r.days_below_zero) for r in second.overdraft_alerts().collect()} == {("D", 85), ("E", 90)}
+    assert {r.date.day: r.n_txns for r in second.segment_flows().collect()} == {4: 1, 5: 1, 7: 1, 8: 1}
+
+
+def test_feed_without_overdraft_gives_an_empty_alert_table(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _deliver(spark, feed, "a.parquet", [(1, "A", 5, 1, 100)])
+    stream = FeedStream(spark, feed, _accounts(spark, {"A": 0}), str(tmp_path / "out"))
+    stream.run_available()
+    assert stream.overdraft_alerts().count() == 0
+
+
+def test_csv_export_is_replaced_on_rerun(spark, tmp_path):
+    for n in (3, 2):
+        store.export_csv(spark, {"t": spark.range(n)}, str(tmp_path))
+    newest = store.latest_version(spark, str(tmp_path / "t"))
+    assert store.read_csv_table(spark, newest, "id long").count() == 2

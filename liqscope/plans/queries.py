@@ -24,6 +24,7 @@ from liqscope.operators import stats as sx
 from liqscope.operators import stress as st
 from liqscope.plans import jobs
 from liqscope.plans.workspace import RiskWorkspace
+from liqscope.sources import store
 from liqscope.streaming import feed
 
 # Customer and segment shown by the single-customer and picker views when none is chosen.
@@ -36,30 +37,35 @@ def _ws(spark: SparkSession, root: str) -> RiskWorkspace:
     return RiskWorkspace(spark, root)
 
 
+def _table(df: DataFrame, name: str, tables: str | None) -> DataFrame:
+    """Write a result table as the newest version under `tables` (default: a new run folder) and read it back."""
+    return store.write_version(df, tables or jobs.fresh_dir(df.sparkSession, "tables"), name)
+
+
 # Panel and population -----------------------------------------------------------
 
-def daily_balance_panel(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).panel
+def daily_balance_panel(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _table(_ws(spark, root).panel, "daily_panel", tables)
 
 
-def txn_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).quarantine
+def txn_quarantine(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _table(_ws(spark, root).quarantine, "txn_quarantine", tables)
 
 
-def population_build(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).population
+def population_build(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _table(_ws(spark, root).population, "population", tables)
 
 
-def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).profiles
+def customer_profiles(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _table(_ws(spark, root).profiles, "population_meta", tables)
 
 
-def segment_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).summary
+def segment_daily_summary(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _table(_ws(spark, root).summary, "segment_summary", tables)
 
 
-def customer_features(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).features
+def customer_features(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _table(_ws(spark, root).features, "customer_features", tables)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -68,8 +74,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 # Anomalies ------------------------------------------------------------------------
 
-def zscore_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).anomalies
+def zscore_anomalies(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _table(_ws(spark, root).anomalies, "anomalies", tables)
 
 
 def ews_console(spark: SparkSession, root: str) -> DataFrame:
@@ -201,8 +207,8 @@ def customer_forecast_linear(spark: SparkSession, root: str) -> DataFrame:
     return _ws(spark, root).forecasts
 
 
-def forecast_meta_build(spark: SparkSession, root: str) -> DataFrame:
-    return _ws(spark, root).forecast_meta
+def forecast_meta_build(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _table(_ws(spark, root).forecast_meta, "forecast_meta", tables)
 
 
 def drift_forecast(spark: SparkSession, root: str) -> DataFrame:

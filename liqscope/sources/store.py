@@ -59,15 +59,20 @@ def layout(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def write_version(df: DataFrame, store: str, name: str) -> DataFrame:
+    """Write `df` as the newest version of a table and return what was written."""
+    target = os.path.join(store, name, new_version())
+    layout(df, name).write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def publish(spark: SparkSession, tables: dict[str, DataFrame | None], store: str) -> DataFrame:
     """Write each present table as a new version; one row per published table with the count read back."""
     rows = []
     for name, df in tables.items():
         if df is None:
             continue
-        target = os.path.join(store, name, new_version())
-        layout(df, name).write.parquet(target)
-        rows.append((name, spark.read.parquet(target).count()))
+        rows.append((name, write_version(df, store, name).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

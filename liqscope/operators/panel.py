@@ -120,3 +120,8 @@ def daily_panel(txns: DataFrame, accounts: DataFrame, p: RiskParams = DEFAULT) -
                         (F.col("in_c") / 100.0).alias("inflow"),
                         (F.col("out_c") / 100.0).alias("outflow"),
                         (F.col("bal_c") / 100.0).alias("balance"))
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected records per reason and value day; records without a value time are a group of their own."""
+    return rejected.groupBy("reason", _value_date(F.col("ts")).alias("value_date")).agg(F.count("*").alias("n_txns"))

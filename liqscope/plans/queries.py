@@ -17,6 +17,7 @@ from liqscope.operators import anomalies as an
 from liqscope.operators import briefs as br
 from liqscope.operators import forecast as fc
 from liqscope.operators import ml
+from liqscope.operators import panel
 from liqscope.operators import profiling as pf
 from liqscope.operators import reports as rp
 from liqscope.operators import segment_reports as sr
@@ -52,6 +53,10 @@ def txn_quarantine(spark: SparkSession, root: str, tables: str | None = None) ->
     return _table(_ws(spark, root).quarantine, "txn_quarantine", tables)
 
 
+def txn_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    return panel.quarantine_summary(_ws(spark, root).quarantine)
+
+
 def population_build(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     return _table(_ws(spark, root).population, "population", tables)
 

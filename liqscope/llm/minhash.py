@@ -154,7 +154,7 @@ def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
                 yield from rows(held)
                 held = held[-1:]
 
-    return (placed.select("doc_id", "text", "ends", "part").repartition(len(edges), "part")
+    return (placed.select("doc_id", "text", "ends", "part").repartitionById(len(edges), F.col("part").cast("int"))
             .sortWithinPartitions("part", "ends", "doc_id").mapInArrow(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double"))

@@ -7,10 +7,10 @@ the session's shared checkpoint folder) and never deletes anything.
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,52 +171,58 @@ def dashboard_table_load(spark: SparkSession, root: str) -> DataFrame:
 
 # Nightly run --------------------------------------------------------------------------------
 
+class Steps:
+    """Steps of a batch in one run folder: a step that was written completely is skipped on restart.
+
+    Each attempt writes a new version folder, so what a stopped attempt left behind does no harm.
+    """
+
+    def __init__(self, spark: SparkSession, run_dir: str):
+        self.spark, self.run_dir, self.log = spark, run_dir, []
+
+    def __call__(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        start = time.time()
+        out = store.read_published(self.spark, self.run_dir, name)
+        status = "done" if out is None else "skipped"
+        if out is None:
+            out = store.write_version(build(), self.run_dir, name)
+        self.log.append((name, status, out.count(), round(time.time() - start, 3)))
+        return out
+
+
 def nightly_risk_run(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """The whole batch in order; each step's output is written with a marker and skipped on restart.
+    """The whole batch in order: one row per step with its status, rows and seconds.
 
-    Passing the same `run_dir` again resumes after the last completed step.
+    Passing the same `run_dir` again resumes after the last completed step. The dashboard tables are
+    published in `<run_dir>/store`; the metrics of the models name the folder that holds them.
     """
     from liqscope.operators import ml
     from liqscope.operators import panel as pn
 
     run_dir = run_dir or fresh_dir(spark, "nightly")
     ws = RiskWorkspace(spark, root)
-    log = []
+    step = Steps(spark, run_dir)
 
-    def step(name: str, build) -> DataFrame:
-        path = os.path.join(run_dir, name)
-        done = os.path.join(path, "_SUCCESS")
-        start = time.time()
-        if store.exists(spark, done):
-            status = "skipped"
-        else:
-            df = build()
-            store.layout(df, name).write.parquet(path)
-            status = "done"
-        out = spark.read.parquet(path)
-        log.append((name, status, out.count(), round(time.time() - start, 3)))
-        return out
+    def with_models(build: Callable[[RiskWorkspace, str], DataFrame]) -> DataFrame:
+        folder = os.path.join(run_dir, "models", store.new_version())
+        return build(ws, folder).withColumn("model_dir", F.lit(folder))
 
     step("panel", lambda: ws.panel)
     step("quarantine", lambda: pn.quarantine(ws.txns, ws.accounts, ws.params))
-    pop = step("population", lambda: ws.population)
-    ws.__dict__["population"] = pop
+    ws.__dict__["population"] = step("population", lambda: ws.population)
     ws.__dict__["profiles"] = step("population_meta", lambda: ws.profiles)
     ws.__dict__["summary"] = step("segment_summary", lambda: ws.summary)
     ws.__dict__["features"] = step("customer_features", lambda: ws.features)
-    step("risk_model_metrics", lambda: ml.risk_classifier_metrics(ws, os.path.join(run_dir, "models")))
-    step("cluster_sweep", lambda: ml.cluster_sweep_report(ws, os.path.join(run_dir, "models")))
-    seg_model = step("segment_model", lambda: segment_smoothing_forecast(ws))
+    step("risk_model_metrics", lambda: with_models(ml.risk_classifier_metrics))
+    step("cluster_sweep", lambda: with_models(ml.cluster_sweep_report))
+    seg_model = step("segment_forecasts", lambda: segment_smoothing_forecast(ws))
     ws.__dict__["forecasts"] = step("forecasts", lambda: fc.customer_forecast(ws.population, seg_model, ws.params))
-    step("segment_forecasts", lambda: segment_forecast_table(ws, seg_model, ws.forecasts))
+    step("segment_outlook", lambda: segment_forecast_table(ws, seg_model, ws.forecasts))
     ws.__dict__["anomalies"] = step("anomalies", lambda: ws.anomalies)
     step("statistical_tests", lambda: statistical_tests(ws))
-    step("forecast_meta", lambda: ws.forecast_meta)
-    published = os.path.join(run_dir, "published", "_SUCCESS")
-    if not store.exists(spark, published):
-        store.publish(spark, {n: spark.read.parquet(os.path.join(run_dir, n)) for n in
-                              ("population", "population_meta", "segment_summary", "forecasts", "anomalies",
-                               "forecast_meta", "segment_forecasts")}, os.path.join(run_dir, "store"))
-        spark.createDataFrame([(json.dumps({"published": True}),)], "note string").write.json(
-            os.path.join(run_dir, "published"))
-    return spark.createDataFrame(log, "step string, status string, rows bigint, seconds double")
+    forecast_meta = step("forecast_meta", lambda: ws.forecast_meta)
+    step("published", lambda: store.publish(spark, {
+        "population": ws.population, "population_meta": ws.profiles, "segment_summary": ws.summary,
+        "forecasts": ws.forecasts, "segment_forecasts": seg_model, "anomalies": ws.anomalies,
+        "forecast_meta": forecast_meta}, os.path.join(run_dir, "store")))
+    return spark.createDataFrame(step.log, "step string, status string, rows bigint, seconds double")

@@ -10,7 +10,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from liqscope.operators import anomalies as an
@@ -465,33 +464,59 @@ def customer_clustering(spark: SparkSession, root: str, model_dir: str | None =
 
 
 def cluster_alignment(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
-    ws = _ws(spark, root)
-    vectors = ml.cluster_vectors(ws)
-    model = ml.fit_kmeans(vectors, k)
-    labelled = model.transform(vectors).withColumn("cluster", F.col("prediction").cast("int"))
+    """Customers of each k-means cluster by segment; with fewer than two customers all are in cluster 0."""
+    features = _ws(spark, root).features.na.fill(0.0, list(ml.CLUSTER_FEATURES))
+    model = ml.cluster_pipeline(features, k)
+    cluster = F.col("prediction") if model else F.lit(0)
+    labelled = (model.transform(features) if model else features).withColumn("cluster", cluster.cast("int"))
     return ml.cluster_alignment(labelled)
 
 
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much the trained forest relies on each feature; no rows with fewer than two risk tiers."""
+    _, models, _ = _trained(spark, root)
+    if not models:
+        return spark.createDataFrame([], ml.IMPORTANCE)
+    return ml.feature_importance(models["random_forest"])
+
+
+def cluster_map_centres(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Where each customer cluster lies on the two-component map; no rows with fewer than `k` customers."""
+    features = _ws(spark, root).features.na.fill(0.0, list(ml.CLUSTER_FEATURES))
+    if features.count() < k:
+        return spark.createDataFrame([], ml.CENTRES)
+    members = ml.cluster_pipeline(features, k).transform(features).withColumn("cluster", F.col("prediction").cast("int"))
+    points = ml.pca_projection(ml.standardize(features, ml.CLUSTER_FEATURES), ml.CLUSTER_FEATURES)
+    return ml.cluster_centres(members, points)
+
+
 def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the models, reload them from storage and score every customer."""
+    """Train and save the models, reload them from storage and score every customer.
+
+    A model that could not be trained (one risk tier, one customer) leaves its column null.
+    """
     ws = _ws(spark, root)
     model_dir = jobs.fresh_dir(spark, "models")
     ml.risk_classifier_metrics(ws, model_dir)
-    vectors = ml.cluster_vectors(ws)
-    ml.fit_kmeans(vectors, 8).save(os.path.join(model_dir, "kmeans"))
-    frame = ml.model_frame(ws)
-    out = frame.select("customer_id")
-    logistic = PipelineModel.load(os.path.join(model_dir, "logistic"))
-    forest = PipelineModel.load(os.path.join(model_dir, "forest"))
-    kmeans = KMeansModel.load(os.path.join(model_dir, "kmeans"))
-    scaled = ml.standardize(frame, ml.CLASSIFIER_FEATURES)
-    for name, model, data in (("logistic_tier", logistic, scaled), ("forest_tier", forest, frame)):
-        labels = F.array(*[F.lit(x) for x in model.stages[0].labels])
-        pred = model.transform(data).select(
-            "customer_id", F.element_at(labels, F.col("prediction").cast("int") + 1).alias(name))
-        out = out.join(pred, "customer_id")
-    clusters = kmeans.transform(vectors).select("customer_id", F.col("prediction").cast("int").alias("cluster"))
-    return out.join(clusters, "customer_id")
+    clusters = ml.cluster_pipeline(ws.features)
+    if clusters:
+        clusters.save(os.path.join(model_dir, "kmeans"))
+    return score_with_saved(ml.model_frame(ws), model_dir)
+
+
+def score_with_saved(frame: DataFrame, model_dir: str) -> DataFrame:
+    """Risk tiers and cluster of every customer by the models saved in `model_dir`."""
+    kept = list(frame.columns)
+    for column, name in (("logistic_tier", "logistic"), ("forest_tier", "random_forest"), ("cluster", "kmeans")):
+        path = os.path.join(model_dir, name)
+        found = F.lit(None)
+        if store.exists(frame.sparkSession, path):
+            model = PipelineModel.load(path)
+            frame = model.transform(frame)
+            found = F.col("prediction") if name == "kmeans" else ml.predicted_class(model)
+        frame = frame.select(*kept, found.cast("int" if name == "kmeans" else "string").alias(column))
+        kept.append(column)
+    return frame.select("customer_id", "logistic_tier", "forest_tier", "cluster")
 
 
 # Briefs ------------------------------------------------------------------------------------

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from liqscope.operators import ml
+from liqscope.plans import jobs, queries
+from liqscope.sources import store
 
 
 def test_stratified_split_quota_and_repeatability(spark):
@@ -57,3 +59,61 @@ def test_pca_matches_eigendecomposition(spark):
     v1 = v1 if v1[np.argmax(np.abs(v1))] > 0 else -v1
     assert out["c0"].pc1 == pytest.approx(float(x[0] @ v1), rel=1e-6)
     assert out["c0"].explained1 == pytest.approx(vals.max() / vals.sum(), rel=1e-6)
+
+
+def _customers(spark, tiers):
+    """Customers whose mean score follows their tier; all other features are noise."""
+    rng = np.random.default_rng(1)
+    level = {"High": 20.0, "Medium": 50.0, "Low": 80.0}
+    rows = [(f"C{i:03d}", t, *(level[t] + float(rng.normal()) if c == "fhs_mean" else float(rng.normal())
+                               for c in ml.CLASSIFIER_FEATURES)) for i, t in enumerate(tiers)]
+    return spark.createDataFrame(rows, "customer_id string, target string, " + ", ".join(
+        f"{c} double" for c in ml.CLASSIFIER_FEATURES)).cache()
+
+
+def test_saved_models_predict_as_trained_with_a_one_member_class(spark, tmp_path):
+    frame = _customers(spark, ["Low", "Medium"] * 30 + ["High"])
+    models, scored = ml.train_classifiers(frame)
+    for name, model in models.items():
+        model.save(str(tmp_path / name))
+    again = {r.customer_id: r for r in queries.score_with_saved(frame, str(tmp_path)).collect()}
+    assert len(again) == 61 and all(r.cluster is None for r in again.values())
+    column = {"logistic": "logistic_tier", "random_forest": "forest_tier"}
+    rows = scored.collect()
+    assert {r.model for r in rows} == set(column)
+    for r in rows:
+        assert r.predicted == again[r.customer_id][column[r.model]]
+        assert set(r.probability) == {"High", "Low", "Medium"}
+    ranked = ml.feature_importance(models["random_forest"]).orderBy("rank").collect()
+    assert ranked[0].feature == "fhs_mean" and len(ranked) == 11
+    assert sum(r.importance for r in ranked) == pytest.approx(1)
+
+
+def test_roc_names_the_classes_that_occur(spark):
+    _, scored = ml.train_classifiers(_customers(spark, ["Low", "Medium"] * 30))
+    auc = {(r.model, r["class"]): r.auc for r in ml.roc_curves(scored)[1].collect()}
+    assert {c for _, c in auc} == {"Low", "Medium"} and min(auc.values()) > 0.95
+
+
+def test_one_class_gives_no_model_and_empty_reports(spark):
+    models, scored = ml.train_classifiers(_customers(spark, ["Low"] * 12))
+    metrics = ml.classifier_metrics(scored)
+    assert not models and metrics.count() == 0 and ml.best_model(metrics).count() == 0
+    assert ml.roc_curves(scored)[1].count() == 0
+
+
+def test_stopped_step_is_done_again_and_finished_step_is_skipped(spark, tmp_path):
+    half = tmp_path / "numbers" / store.new_version()
+    half.mkdir(parents=True)
+    (half / "part-0.parquet").write_bytes(b"cut off")  # made up: what a stopped write leaves behind
+    for status in ("done", "skipped"):
+        steps = jobs.Steps(spark, str(tmp_path))
+        assert steps("numbers", lambda: spark.range(5)).count() == 5
+        assert steps.log[0][1] == status
+
+
+def test_cluster_centres_balance_out(spark, sf0001):
+    rows = queries.cluster_map_centres(spark, sf0001).collect()
+    assert 2 <= len(rows) <= 8
+    assert sum(r.n_customers * r.pc1 for r in rows) == pytest.approx(0, abs=1e-6)
+    assert sum(r.n_customers * r.pc2 for r in rows) == pytest.approx(0, abs=1e-6)

@@ -5,8 +5,8 @@ known context; a byte that did not follow there costs an escape and is looked up
 where the bytes of the longer context no longer count (symbol exclusion). The sum of the logarithms is
 the probability of the whole text with its end.
 
-Contexts are at most `ORDER` bytes long. The trie that tasks score with holds at most `NODES` entries:
-every text is counted, and the fewest occurrences that an entry needs follow from that bound.
+Contexts are at most `ORDER` bytes long. All of them stay in the model, as a table. The commonest ones go
+to every task as a trie of at most `NODES` entries; bytes behind other contexts are looked up by joins.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from liqscope.llm import texts
 from liqscope.llm.storage import stash
 
 ORDER = 6
+#: Entries of the commonest contexts that go to every task; all others are joined.
 NODES = 3_000_000
 #: Counts of this many of the commonest words go to every task; all others are joined.
 COMMON_WORDS = 65_536
@@ -66,7 +69,7 @@ class Level:
     """All contexts of one length and the bytes seen after them."""
 
     keys: np.ndarray  # context and byte, sorted
-    log_count: np.ndarray
+    count: np.ndarray
     contexts: np.ndarray
     log_total: np.ndarray  # occurrences and escapes of the context
     escape: np.ndarray
@@ -82,7 +85,7 @@ class Trie:
         self.levels: list[Level] = []
         below: tuple | None = None
         for keys, n in counts:
-            n = 2 * n - 1  # escape method D: half a count of every new byte goes to the escape
+            count, n = n, 2 * n - 1  # escape method D: half a count of every new byte goes to the escape
             context = keys >> np.uint64(8)
             at = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(keys) else np.zeros(0, int)
             total = np.add.reduceat(n, at) if len(keys) else np.zeros(0, int)
@@ -98,7 +101,7 @@ class Trie:
             open_ = rest_distinct > 0
             log_rest = np.log10(np.where(open_, rest + rest_distinct, 1))
             self.levels.append(Level(
-                keys, np.log10(n).astype(np.float32), context[at], np.log10(total + distinct).astype(np.float32),
+                keys, count, context[at], np.log10(total + distinct).astype(np.float32),
                 np.log10(distinct / (total + distinct)).astype(np.float32), log_rest.astype(np.float32),
                 np.where(open_, np.log10(np.where(open_, rest_distinct, 1)) - log_rest, 0).astype(np.float32)))
             below = keys, n, context[at], total, distinct
@@ -117,12 +120,25 @@ class Trie:
             hit, miss = found >= 0, found < 0
             for some, total, escape, place in ((first, level.log_total, level.escape, context),
                                                (after, above.log_rest, above.escape_rest, longer)):
-                out[left[some & hit]] += level.log_count[found[some & hit]] - total[place[some & hit]]
+                out[left[some & hit]] += np.log10(2 * level.count[found[some & hit]] - 1) - total[place[some & hit]]
                 out[left[some & miss]] += escape[place[some & miss]]
             left, longer = left[miss], context[miss]
         out[left] -= np.log10(max(1, self.unseen))
         return out
 
+    def holds(self, keys: np.ndarray, size: int) -> np.ndarray:
+        """Whether the `size` bytes before the last byte of each key are a context of this trie."""
+        return _find(self.levels[size].contexts, (keys & np.uint64((1 << 8 * (size + 1)) - 1)) >> np.uint64(8)) >= 0
+
+    def behind(self, keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts of all entries behind the contexts of `size` bytes that occur in `keys`."""
+        level = self.levels[size]
+        first = np.unique(keys & np.uint64((1 << 8 * (size + 1)) - 256))
+        start = np.searchsorted(level.keys, first)
+        many = np.searchsorted(level.keys, first | np.uint64(255), "right") - start
+        at = np.arange(many.sum()) + np.repeat(start - np.cumsum(many) + many, many)
+        return level.keys[at], level.count[at]
+
 
 def gram_counts(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
     """(gram, n): occurrences of every byte behind its longest context over all texts in lower case."""
@@ -136,30 +152,75 @@ def gram_counts(docs: DataFrame, text_col: str = "text", order: int = ORDER) ->
     return docs.select(text_col).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, text_col: str = "text", order: int = ORDER, nodes: int = NODES) -> Trie:
-    """Count all texts and return the trie of the entries that occur often enough for `nodes` to hold them."""
+def context_counts(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
+    """(size, context, n, after): every context of 0 to `order` bytes with the grams and counts of what followed."""
     levels = [stash(gram_counts(docs, text_col, order))]
     for size in range(order, 0, -1):
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
         levels.insert(0, stash(levels[0].groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))))
-    sizes = levels[0].select("n").limit(0)
-    for level in levels:
-        sizes = sizes.union(level.select("n"))
-    # How many entries occur once, twice ... a thousand times or more: a thousand numbers at most.
-    held = {r.n: r.entries for r in sizes.groupBy(F.least("n", F.lit(1000)).alias("n"))
-            .agg(F.count("*").alias("entries")).collect()}
-    least = 1
-    while least < 1000 and sum(c for n, c in held.items() if n >= least) > nodes:
-        least += 1
-    while least >= 1000 and sizes.where(F.col("n") >= least).count() > nodes:
-        least *= 2
+    entries = levels[0].select(F.lit(0).alias("size"), "gram", "n")
+    for size, level in enumerate(levels[1:], 1):
+        entries = entries.union(level.select(F.lit(size), "gram", "n"))
+    return stash(entries.groupBy("size", F.shiftrightunsigned("gram", 8).alias("context")).agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("gram", "n")).alias("after")))
+
+
+def common_contexts(contexts: DataFrame, order: int = ORDER, nodes: int = NODES) -> tuple[Trie, DataFrame]:
+    """The trie of the commonest contexts, whose entries `nodes` can hold, and the table of all others.
+
+    A context is at least as common as any longer one that ends with it, so the trie has all that its
+    contexts escape to.
+    """
+    rank = F.floor(8 * F.log2("n"))  # a few hundred values at most
+    sizes = contexts.groupBy(rank.alias("rank")).agg(F.sum(F.size("after")).alias("entries")).collect()
+    least, held = 1 << 10, 0
+    for row in sorted(sizes, reverse=True):
+        held += row.entries
+        if held > nodes:
+            break
+        least = row["rank"]
+    common = (rank >= least) | (F.col("size") == 0)
     counts = []
-    for level in levels:
-        rows = level.where(F.col("n") >= least).toArrow()
+    for size in range(order + 1):
+        rows = contexts.where(common & (F.col("size") == size)).select(F.explode("after").alias("e")).select("e.*").toArrow()
         keys, n = (rows.column(c).to_numpy() for c in ("gram", "n"))
-        order_ = np.argsort(keys)  # eight bytes at most are used, and the highest never has its top bit alone
-        counts.append((keys[order_].astype(np.uint64), n[order_]))
-    return Trie(counts)
+        by = np.argsort(keys.view(np.uint64))
+        counts.append((keys.view(np.uint64)[by], n[by]))
+    return Trie(counts), contexts.where(~common)
+
+
+def gram_scores(grams: DataFrame, rare: DataFrame, trie: Broadcast, order: int = ORDER) -> DataFrame:
+    """(gram, value): log10 of the probability of each distinct gram, from the `rare` contexts and the trie."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            for size in range(order, -1, -1):
+                # The longest context is always asked for, so that every gram has a row.
+                keys = keys[~trie.value.holds(keys, size)] if size < order else keys
+                context = (keys & np.uint64((1 << 8 * (size + 1)) - 1)) >> np.uint64(8)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size, np.int32)),
+                                                  pa.array(context.view(np.int64))], ["gram", "size", "context"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            found = batch.column(1).flatten()
+            after = found.field("after")
+            size = np.repeat(found.field("size").to_numpy(), pc.list_value_length(after).to_numpy())
+            entries = after.flatten()
+            own, n = entries.field("gram").to_numpy().view(np.uint64), entries.field("n").to_numpy()
+            counts = []
+            for level in range(order + 1):
+                common, times = trie.value.behind(keys, level)
+                both, at = np.unique(np.concatenate([own[size == level], common]), return_index=True)
+                counts.append((both, np.concatenate([n[size == level], times])[at]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(Trie(counts).log_probability(keys))], ["gram", "value"])
+
+    asked = grams.select("gram").distinct().mapInArrow(ask, "gram long, size int, context long")
+    known = F.when(F.col("after").isNotNull(), F.struct("size", "after"))
+    return (asked.join(rare.select("size", "context", "after"), ["size", "context"], "left")
+            .groupBy("gram").agg(F.collect_list(known).alias("found")).mapInArrow(answer, "gram long, value double"))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +251,8 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     all words are equally likely.
     """
     context = docs.sparkSession.sparkContext
-    trie = context.broadcast(train(training, text_col, order, nodes))
+    common_trie, rare_contexts = common_contexts(context_counts(training, text_col, order), order, nodes)
+    trie = context.broadcast(common_trie)
     words = stash(word_counts(training, text_col))
     ends = training.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -199,7 +261,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     hashes, counts = (common.column(c).to_numpy() for c in ("word", "n"))
     known = context.broadcast((np.sort(hashes), counts[np.argsort(hashes)]))
-    names = ["id", "word", "times", "n_tokens", "n_known", "base", "score"]
+    names = ["id", "gram", "word", "times", "n_tokens", "n_known", "base", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, n_often = known.value
@@ -211,35 +273,44 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
                 pairs, n = tally((keys << np.uint64(8)) | row.astype(np.uint64))
                 symbols, row = pairs >> np.uint64(8), (pairs & np.uint64(255)).astype(np.int64)
                 new = np.concatenate([[True], symbols[1:] != symbols[:-1]])
-                logs = trie.value.log_probability(symbols[new])[np.cumsum(new) - 1]
-                found = np.bincount(row, logs * n, many)
+                held = trie.value.holds(symbols[new], order)
+                logs = np.zeros(len(held))
+                logs[held] = trie.value.log_probability(symbols[new][held])
+                found = np.bincount(row, logs[np.cumsum(new) - 1] * n, many)
+                ask = ~held[np.cumsum(new) - 1]
+                none = np.zeros(ask.sum(), np.int64)
+                yield _batch(own[row[ask]], symbols[ask].view(np.int64), none, n[ask], none, none, none * 0.0, none * 0.0)
 
                 words_, first = word_hashes(data, offsets)
                 row = np.repeat(np.arange(many), np.diff(first))
                 at = _find(often, words_)
                 easy, rare = at >= 0, at < 0
                 base = np.bincount(row[easy], np.log10(n_often[at[easy]] + 1.0) - floor, many) + np.log10(ends + 1.0) - floor
-                yield _batch(own, own, np.zeros(many, np.int64), np.diff(first) + 1,
+                yield _batch(own, None, own, np.zeros(many, np.int64), np.diff(first) + 1,
                              np.bincount(row[easy], minlength=many) + (ends > 0), base, found)
                 left = np.lexsort((words_[rare], row[rare]))
                 word, row = words_[rare][left], row[rare][left]
                 at = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (row[1:] != row[:-1])])) if len(word) else row
                 none = np.zeros(len(at), np.int64)
-                yield _batch(own[row[at]], word[at], np.diff(np.append(at, len(word))), none, none, none * 0.0, none * 0.0)
+                yield _batch(own[row[at]], None, word[at], np.diff(np.append(at, len(word))), none, none, none * 0.0, none * 0.0)
 
-    def _batch(*columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+    def _batch(ids: np.ndarray, gram: np.ndarray | None, *columns: np.ndarray) -> pa.RecordBatch:
+        grams_ = pa.nulls(len(ids), pa.int64()) if gram is None else pa.array(gram)
+        return pa.RecordBatch.from_arrays([pa.array(ids), grams_, *map(pa.array, columns)], names)
 
     # A document's own row joins under its id and no occurrence, so that no key is shared by all documents.
-    parts = docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
-        run, "id long, word long, times long, n_tokens long, n_known long, base double, score double")
+    parts = stash(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
+        run, "id long, gram long, word long, times long, n_tokens long, n_known long, base double, score double"))
     seen = F.coalesce("n", F.lit(0))
-    return (parts.join(words, "word", "left").groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.col("times") * (F.log10(seen + F.lit(1.0)) - F.lit(floor))).alias("base_score"),
-        F.sum("score").alias("score")))
+    by_word = parts.where("gram is null").join(words, "word", "left").select(
+        "id", "n_tokens", (F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        (F.col("base") + F.col("times") * (F.log10(seen + F.lit(1.0)) - F.lit(floor))).alias("base"), "score")
+    grams_ = parts.where("gram is not null").select("id", "gram", "times")
+    by_gram = grams_.join(gram_scores(grams_, rare_contexts, trie, order), "gram").select(
+        "id", F.lit(0), F.lit(0), F.lit(0.0), F.col("times") * F.col("value"))
+    return by_word.union(by_gram).groupBy("id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,16 @@ def test_familiar_text_is_likelier_and_a_small_trie_still_scores(spark):
         assert rows[0].score / len(texts[0]) > rows[1].score / len(texts[1]) + 0.1
 
 
+def test_contexts_outside_the_common_trie_count_in_full(spark):
+    rng = random.Random(3)
+    training = [sentence(rng, 20) for _ in range(30)]
+    texts = [*training[:5], *(sentence(rng, 15) for _ in range(10)), "Qx zzz"]
+    for nodes in (0, 300):
+        rows = {r.id: r for r in ppm.score(documents(spark, texts), documents(spark, training), order=4, nodes=nodes).collect()}
+        for i, text in enumerate(texts):
+            assert rows[i].score == pytest.approx(plain_ppm(training, text, 4), rel=1e-4, abs=1e-4)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert ppm.score(none, documents(spark, ["a"])).count() == 0

@@ -24,8 +24,10 @@ LEAST = 0.6
 #: Weight of the content against the presentation for one kind of children; more kinds shift it.
 CONTENT = 0.9
 
+#: Of what may stand in a page's head only the title has text of its own, so the head needs no end tag.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|head)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<title(?=[\s/>]).*?(?:</title\s*>|(?=</head\s*>|<body[\s>])|\Z)"
+    r"|<(script|style|template|noscript|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements opened further down lie beside each other, so that unclosed tags cannot nest without end.
@@ -64,7 +66,7 @@ def parse(html: str) -> Node:
             stack[-1].parts.append(unescape(html[at:m.start()]))
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag:
+        if not tag or tag == "head":
             continue
         if m[2]:
             for i in range(len(stack) - 1, 0, -1):

@@ -23,6 +23,13 @@ def test_repeated_branches_go_and_articles_stay(spark):
     assert found == truth
 
 
+def test_a_head_may_lack_its_end_tag():
+    head = "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style><script>var a = '<p>'</script>"
+    for page in (f"{head}<body><p>Text</p></body>", f"{head}<p>Text", f"{head}</head><body><p>Text",
+                 "<head><title>Name</head><body><p>Text", "<p>Text"):
+        assert site_tree.blocks(site_tree.parse(page)) == ["Text"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "x", "", None), (3, "http://a.example", "plain &lt;text&gt; \n here", None),
             (4, None, "<p>one<p>two</i></div><br>three<!-- no -->", None), (5, "http://b.example", "<div>" * 5000 + "deep", None)]

@@ -3,8 +3,10 @@
 The pages of a host are merged into one tree of elements, told apart by tag and class. For each element
 the tree knows how varied its children are from page to page (presentation) and how evenly its texts
 recur (content); both entropies make its importance. Branches of low importance, such as menus and
-notices that every page repeats, are cut from each page; an element whose tag or class names it as page
-furniture counts half. Articles are never judged by how often their text recurs.
+notices that every page repeats, are cut from each page. An element whose tag or class names it as page
+furniture counts less, so that it stays only if both its layout and its texts vary. Such a name says nothing
+about an element with the headline or most of the page's text: a form or a "with-sidebar" box may hold the
+whole page. Articles are never judged by how often their text recurs.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from xxhash import xxh3_64_intdigest
 
 #: Elements below this importance are cut.
 LEAST = 0.6
+#: What an element counts that is named as page furniture.
+NAMED = 0.65
 #: Weight of the content against the presentation for one kind of children; more kinds shift it.
 CONTENT = 0.9
 
@@ -41,9 +45,11 @@ MAIN = frozenset(["article", "main"])
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 FURNITURE_TAGS = frozenset("nav header footer aside form button select dialog menu".split())
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsored|toolbar|"
     r"widget)(?:$|[\s_-])", re.I)
+#: Not furniture inside an article.
+HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 
 
 @dataclass
@@ -54,16 +60,26 @@ class Node:
     path: int
     furniture: bool = False
     parts: list = field(default_factory=list)
-    main: bool = False  # is, holds or lies in an article
+    inside: bool = False  # is or lies in an article
+    main: bool = False  # is or holds an article
+    headline: bool = False  # is or holds a headline of the first rank
+    size: int = 0  # characters of text outside links
 
 
 def parse(html: str) -> Node:
     """The tree of a page. Tags that are never closed, or closed without being open, do no harm."""
     root = Node("", 0)
     stack, at = [root], 0
+
+    def add(text: str) -> None:
+        stack[-1].parts.append(unescape(text))
+        if (size := len(text.strip())) and not any(n.tag == "a" for n in stack):
+            for holder in stack:
+                holder.size += size
+
     for m in TOKEN.finditer(html):
         if m.start() > at:
-            stack[-1].parts.append(unescape(html[at:m.start()]))
+            add(html[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag or tag == "head":
@@ -83,30 +99,32 @@ def parse(html: str) -> Node:
                 break
         names = " ".join(sorted(a or b or c for _, a, b, c in ATTRIBUTE.findall(m[4]))) if m[4] else ""
         above = stack[-1]
+        header = tag == "header" or tag not in ("html", "body") and HEADER_NAMES.search(names)
         node = Node(tag, xxh3_64_intdigest(f"{above.path} {tag} {names}") >> 1,
-                    (tag in FURNITURE_TAGS and not (tag == "header" and above.main)) or bool(
-                        names and tag not in ("html", "body") and FURNITURE_NAMES.search(names)),
-                    main=above.main and above.tag not in ("html", "body", "") or tag in MAIN)
-        if tag in MAIN:
+                    bool(header and not above.inside or tag in FURNITURE_TAGS and tag != "header" or
+                         names and tag not in ("html", "body") and FURNITURE_NAMES.search(names)),
+                    inside=above.inside or tag in MAIN, main=tag in MAIN, headline=tag == "h1")
+        if node.main or node.headline:
             for holder in stack:
-                holder.main = True
+                holder.main |= node.main
+                holder.headline |= node.headline
         above.parts.append(node)
         if tag not in VOID and len(stack) < DEEPEST:
             stack.append(node)
     if at < len(html):
-        stack[-1].parts.append(unescape(html[at:]))
+        add(html[at:])
     return root
 
 
 def blocks(node: Node, low: frozenset[int] = frozenset()) -> list[str]:
-    """The texts of all blocks in page order, without the branches in `low`."""
-    done, line = [], []
+    """The texts of all blocks in page order, without the branches in `low` that do not hold the article."""
+    done, line, whole = [], [], node.size
 
     def visit(node: Node) -> None:
         for part in node.parts:
             if isinstance(part, str):
                 line.append(part)
-            elif part.path in low:
+            elif part.path in low and not (part.main and 2 * part.size > whole):
                 line.append(" ")
             elif part.tag in BLOCK:
                 close()
@@ -134,10 +152,11 @@ def observations(root: Node) -> Iterator[tuple[int, bool, bool, int]]:
         node = stack.pop()
         inner = [p for p in node.parts if not isinstance(p, str)]
         stack += inner
-        if node is root or node.tag not in BLOCK and not node.furniture or node.main and not node.furniture:
+        furniture = node.furniture and not node.headline and 2 * node.size <= root.size
+        if node is root or not node.furniture and (node.tag not in BLOCK or node.main or node.inside):
             continue
-        seen.add((node.path, node.furniture, False, xxh3_64_intdigest(repr([*dict.fromkeys(p.path for p in inner)])) >> 1))
-        seen.update((node.path, node.furniture, True, xxh3_64_intdigest(t) >> 1) for t in blocks(node))
+        seen.add((node.path, furniture, False, xxh3_64_intdigest(repr([*dict.fromkeys(p.path for p in inner)])) >> 1))
+        seen.update((node.path, furniture, True, xxh3_64_intdigest(t) >> 1) for t in blocks(node))
     # The children of one page's copies of an element count as one look.
     looks: dict[tuple[int, bool], int] = {}
     for path, furniture, content, value in seen:
@@ -161,17 +180,20 @@ def low_branches(pages: DataFrame, least: float = LEAST) -> DataFrame:
                                                  ["site", "path", "furniture", "content", "value"])
 
     seen = (pages.select("site", "html").mapInArrow(run, "site string, path long, furniture boolean, content boolean, value long")
-            .groupBy("site", "path", "furniture", "content", "value").agg(F.count("*").alias("pages")))
+            .groupBy("site", "path", "content", "value")
+            .agg(F.count("*").alias("pages"), F.count_if("furniture").alias("named")))
     look = ~F.col("content")
     n, log_n = F.col("pages"), F.log("pages")
-    sums = seen.groupBy("site", "path", "furniture").agg(
-        F.sum(F.when(look, n)).alias("m"), F.count(F.when(look, 1)).alias("kinds"),
+    sums = seen.groupBy("site", "path").agg(
+        F.sum(F.when(look, n)).alias("m"), F.sum(F.when(look, F.col("named"))).alias("named"), F.count(F.when(look, 1)).alias("kinds"),
         F.sum(F.when(look, n * log_n)).alias("looks"), F.avg(F.when(F.col("content"), log_n)).alias("texts"))
     log_m = F.log("m")
     varied = F.when(F.col("m") > 1, 1 - F.col("looks") / F.col("m") / log_m).otherwise(1.0)
     unique = F.when(F.col("m") > 1, 1 - F.coalesce("texts", F.lit(0.0)) / log_m).otherwise(1.0)
     weight = F.pow(F.lit(CONTENT), "kinds")
-    importance = ((1 - weight) * varied + weight * unique) * F.when(F.col("furniture"), 0.5).otherwise(1.0)
+    # A single page tells nothing about what varies, so there the name decides.
+    name = F.when(2 * F.col("named") <= F.col("m"), 1.0).when(F.col("m") > 1, NAMED).otherwise(0.0)
+    importance = ((1 - weight) * varied + weight * unique) * name
     return sums.where(importance < least).groupBy("site").agg(F.collect_list("path").alias("low"))
 
 

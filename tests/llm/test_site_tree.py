@@ -23,6 +23,29 @@ def test_repeated_branches_go_and_articles_stay(spark):
     assert found == truth
 
 
+def test_names_of_furniture_do_not_cut_articles(spark):
+    rng = random.Random(4)
+    menu = "<div class='menu'><a href='/'>Home</a> <a href='/a'>About</a></div>"
+    layouts = ["<form action='/'>{menu}<div><h2>{title}</h2>{story}</div></form>",
+               "<div class='layout with-sidebar'>{menu}<div class='content no-sidebar'>{title}{story}</div></div>",
+               "{menu}<article><div class='entry-header'><h2>{title}</h2></div>{story}</article>",
+               "{menu}<div class='entry-header'><h1>{title}</h1></div><div>{story}</div>"]
+    rows, truth = [], {}
+    for i in range(80):
+        body = [sentence(rng, 30) for _ in range(rng.randint(1, 4))]
+        truth[i] = "\n".join([f"Title {i}", *body])
+        page = layouts[i % 4].format(menu=menu, title=f"Title {i}", story="".join(f"<p>{p}</p>" for p in body))
+        rows.append((i, f"https://site{i % 4}.example/{i}", f"<body>{page}<footer>All the best</footer></body>", None))
+    # Comments whose layout and texts both vary are no fixed part of the site.
+    for i in range(80, 100):
+        kinds = "".join(f"<{t}>{sentence(rng, 2)}</{t}>" for t in rng.sample(["p", "h3", "h4", "pre", "h5", "h6"], 4))
+        story = sentence(rng, 40)
+        truth[i] = story + "\n" + "\n".join(site_tree.blocks(site_tree.parse(kinds)))
+        rows.append((i, f"https://varied.example/{i}", f"<div>{story}</div><div class='comments'>{kinds}</div>", None))
+    found = {r.id: r.text for r in site_tree.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == truth
+
+
 def test_a_head_may_lack_its_end_tag():
     head = "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style><script>var a = '<p>'</script>"
     for page in (f"{head}<body><p>Text</p></body>", f"{head}<p>Text", f"{head}</head><body><p>Text",

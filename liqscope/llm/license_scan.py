@@ -6,7 +6,8 @@ that lie on nearly the same diagonal make a candidate, which is aligned with the
 inside a narrow band.
 
 Words are letters and digits only, in lower case, so that line breaks, comment signs and punctuation do
-not matter. Numbers of a template must all match, as they tell versions apart.
+not matter. Numbers of a short template must all match, as they tell versions apart; whole licences differ by
+their wording, and copies of them by addresses and the numbering of sections.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ WINNOW = 4
 #: Share of a template's words that a match must have.
 COVERAGE = 0.8
 MATCH, GAP = 4, 1
+#: Words from which on a template is a whole licence.
+LONG = 150
 #: Every ASCII byte that is neither a letter nor a digit.
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -81,7 +84,7 @@ class Index:
             runs, _ = texts.run_hashes(words, np.array([0, len(words)]), RUN)
             places = winnow(runs)
             entries += [(int(runs[p]), len(self.templates), int(p)) for p in places]
-            self.templates.append(Template(name, words, numbers, len(places)))
+            self.templates.append(Template(name, words, numbers & (len(words) < LONG), len(places)))
         entries.sort()
         self.runs = np.array([e[0] for e in entries], np.uint64)
         self.owner, self.place = (np.array([e[i] for e in entries], np.int64) for i in (1, 2))
@@ -109,11 +112,13 @@ def align(template: Template, words: np.ndarray, low: int, high: int) -> Match |
     band = len(template.words) // 8 + 1
     start, width = low - band, high - low + 2 * band + 1
     size = len(template.words)
-    at = start + np.arange(size)[:, None] + np.arange(width)
-    inside = (at >= 0) & (at < len(words))
-    same = inside & (words[np.clip(at, 0, len(words) - 1)] == template.words[:, None])
-    slope = GAP * np.arange(width)
-    scores = np.zeros((size + 1, width), np.int64)
+    same = np.zeros((size, width), bool)
+    for i in range(size):
+        first, last = max(start + i, 0), min(start + i + width, len(words))
+        if first < last:
+            same[i, first - start - i:last - start - i] = words[first:last] == template.words[i]
+    slope = GAP * np.arange(width, dtype=np.int32)
+    scores = np.zeros((size + 1, width), np.int32)
     for i in range(size):
         skipped = np.append(scores[i, 1:], scores[i, -1] - size * MATCH) - GAP  # the text lacks this word
         best = np.maximum(np.where(same[i], scores[i] + MATCH, scores[i] - 2 * GAP), skipped)
@@ -123,7 +128,7 @@ def align(template: Template, words: np.ndarray, low: int, high: int) -> Match |
     while i:
         here = scores[i, j]
         if same[i - 1, j] and here == scores[i - 1, j] + MATCH:
-            hits.append((i - 1, int(at[i - 1, j])))
+            hits.append((i - 1, start + i - 1 + j))
             i -= 1
         elif here == scores[i - 1, j] - 2 * GAP:
             i -= 1

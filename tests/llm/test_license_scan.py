@@ -34,6 +34,14 @@ def test_edited_and_repeated_wordings(spark):
     assert not [r for r in rows if r.id > 1]  # another version, or too small a part
 
 
+def test_whole_licences_and_single_lines(spark):
+    gpl = LICENSES["GPL-2.0 text"].replace("51 Franklin Street", "59 Temple Place")
+    texts = ["A page.\nAll rights reserved.\nMore", gpl, LICENSES["BSD-3-Clause"].replace("REGENTS", "COPYRIGHT HOLDERS"),
+             "all rights are reserved"]
+    rows = license_scan.scan(documents(spark, texts)).collect()
+    assert sorted((r.id, r.license) for r in rows) == [(0, "All rights reserved line"), (1, "GPL-2.0 text"), (2, "BSD-3-Clause")]
+
+
 def test_own_templates_and_empty_table(spark):
     docs = documents(spark, ["x a b c d e f y", "nothing"])
     found = license_scan.scan(docs.withColumn("license", docs.lang), {"letters": "A b c d e f", "blank": ""}).collect()

@@ -107,7 +107,7 @@ def edited_text(text: str, following: str) -> str:
 def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """Fingerprint each document, its edited text, and compare both with it and with the next document.
 
-    Documents follow each other by doc_id; the first follows the last. They are cut into ranges at ids
+    Documents follow each other by doc_id, those without one before all others; the lowest id follows the last. They are cut into ranges at ids
     taken from the data, and the first document of a range also ends the range before it, so that each
     task reads its documents in order and needs no other. Texts are shuffled once.
     """
@@ -115,18 +115,23 @@ def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     parts = parts or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     quantiles = [i / parts for i in range(parts)]
     cuts = docs.select(F.percentile_approx("doc_id", quantiles, 10 * parts).alias("cuts"), F.min("doc_id").alias("low")).first()
-    if cuts.low is None:
+    without_ids = cuts.low is None
+    if without_ids:
         cuts = {"low": 0, "cuts": [0]}
     edges = sorted({cuts["low"], *cuts["cuts"]})
 
     held = F.array(*(F.lit(e) for e in edges))
-    part = F.size(F.filter(held, lambda e: e <= F.col("doc_id"))) - 1
+    part = F.greatest(F.size(F.filter(held, lambda e: e <= F.col("doc_id"))) - 1, F.lit(0))
     last = F.lit(len(edges) - 1)
     before = F.when(F.col("part") == 0, last).otherwise(F.col("part") - 1)
     placed = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("part", part)
               .withColumn("ends", F.explode(F.when(F.array_contains(held, F.col("doc_id")), F.array(F.lit(False), F.lit(True)))
                                             .otherwise(F.array(F.lit(False)))))
               .withColumn("part", F.when(F.col("ends"), before).otherwise(F.col("part"))))
+    if without_ids:  # no id ends the only range, so its first text does
+        first = docs.agg(F.min(F.coalesce("text", F.lit(""))).alias("text")).where("text is not null")
+        placed = placed.unionByName(first.select(
+            F.lit(None).cast("long").alias("doc_id"), "text", F.lit(True).alias("ends"), F.lit(0).alias("part")))
 
     def rows(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         """Compare each of `held` but the last with the row after it."""
@@ -155,7 +160,7 @@ def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
                 held = held[-1:]
 
     return (placed.select("doc_id", "text", "ends", "part").repartitionById(len(edges), F.col("part").cast("int"))
-            .sortWithinPartitions("part", "ends", "doc_id").mapInArrow(
+            .sortWithinPartitions("part", "ends", "doc_id", "text").mapInArrow(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double"))
 

@@ -46,3 +46,10 @@ def test_one_document_and_empty_table(spark):
     row = minhash.compare_with_next(documents(spark, ["a b c d e f"])).collect()
     assert len(row) == 1 and row[0].near_next == 1
     assert minhash.compare_with_next(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_documents_without_an_id_are_compared_too(spark):
+    some = [(None, "first text"), (None, "second text"), (3, "third text"), (7, "fourth text")]
+    for rows in (some, some[:2], some[:1]):
+        found = minhash.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+        assert sorted((r.doc_id or 0, r.n_chars) for r in found) == sorted((i or 0, len(t)) for i, t in rows)

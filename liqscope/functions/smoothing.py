@@ -1,4 +1,4 @@
-"""Additive Holt-Winters and Holt (trend-only) exponential smoothing in NumPy, for one series.
+"""Additive Holt-Winters and Holt (trend-only) exponential smoothing in NumPy, for many series at once.
 
 Error-correction form (Hyndman and Athanasopoulos, Forecasting: Principles
 and Practice), season length m:
@@ -8,22 +8,27 @@ and Practice), season length m:
     b_t = b_{t-1} + alpha beta e_t
     s_t = s_{t-m} + gamma e_t
 
-For fixed (alpha, beta, gamma) the errors are linear in the initial state,
-so the best initial state is a least-squares solve. The smoothing
-parameters minimise the squared one-step error over a coarse grid
-(beta <= alpha, gamma <= 1 - alpha), then a finer grid around the best.
+For fixed (alpha, beta, gamma) the errors are linear in the series and in the
+initial state, and so is the best initial state. The errors of every series
+are therefore one matrix times the series, and the matrix depends only on the
+parameters and the length. The parameters minimise the squared one-step error
+over a coarse grid (beta <= alpha, gamma <= 1 - alpha), then a finer grid
+around the best.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
+Params = tuple[float, float, float]
+
 
 def _transition(alpha: float, beta: float, gamma: float, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """State x = (l, b, s_{t-1}, ..., s_{t-m}); returns (F, g, w) with fitted = w.x, x' = F x + g e."""
+    """State x = (l, b, s_{t-1}, ..., s_{t-m}); returns (D, g, w) with fitted = w.x and x' = D x + g y."""
     k = 2 + m
     f = np.zeros((k, k))
     f[0, 0] = f[0, 1] = f[1, 1] = 1.0
@@ -36,95 +41,119 @@ def _transition(alpha: float, beta: float, gamma: float, m: int) -> tuple[np.nda
         w[-1] = 1.0
         f[2, -1] = 1.0              # new s_t comes from s_{t-m} ...
         g[2] = gamma                # ... plus gamma e_t
-        for i in range(3, k):
-            f[i, i - 1] = 1.0       # the rest shift back one step
-    return f, g, w
-
-
-def _fit_fixed(y: np.ndarray, alpha: float, beta: float, gamma: float, m: int):
-    """Best initial state and its squared error for fixed parameters; returns (sse, x0, errors, final state)."""
-    f, g, w = _transition(alpha, beta, gamma, m)
-    d = f - np.outer(g, w)
-    k = f.shape[0]
-    n = y.size
-    basis = np.eye(k)               # rows of w' D^t, tracked as a matrix applied to x0
-    free = np.zeros(k)              # part of the state driven by the data
-    design = np.empty((n, k))
-    offset = np.empty(n)
-    for t in range(n):
-        design[t] = w @ basis
-        offset[t] = w @ free
-        free = d @ free + g * y[t]
-        basis = d @ basis
-    x0, *_ = np.linalg.lstsq(design, y - offset, rcond=None)
-    errors = y - offset - design @ x0
-    final = basis @ x0 + free
-    return float(errors @ errors), x0, errors, final
-
-
-def _grid(points: list[float], m: int):
-    for a, b in itertools.product(points, points):
-        if b > a:
-            continue
-        for c in (points if m else [0.0]):
-            if m and c > 1 - a:
-                continue
-            yield a, b, c
-
-
-def _around(v: float, step: float) -> list[float]:
-    return [min(0.99, max(0.01, v + k * step / 3)) for k in (-1, 0, 1)]
-
-
-def fit(y, m: int = 7, coarse: int = 9) -> dict:
-    """Fit the model (m = 0 for trend only); returns parameters, residual std and the final state."""
-    y = np.asarray(y, dtype=float)
-    if y.size < max(2 * m, 4) or not np.all(np.isfinite(y)):
-        raise ValueError("series too short or not finite")
-    pts = [i / (coarse + 1) for i in range(1, coarse + 1)]
-    best = min(((_fit_fixed(y, a, b, c, m)[0], (a, b, c)) for a, b, c in _grid(pts, m)), key=lambda r: r[0])
-    step = 1 / (coarse + 1)
-    a0, b0, c0 = best[1]
-    candidates = [(a, b, c) for a in _around(a0, step) for b in _around(b0, step)
-                  for c in (_around(c0, step) if m else [0.0])
-                  if b <= a and (not m or c <= 1 - a)]
-    sse, params = min(((_fit_fixed(y, *p, m)[0], p) for p in candidates), key=lambda r: r[0])
-    sse, x0, errors, final = _fit_fixed(y, *params, m)
-    if not np.all(np.isfinite(final)):
-        raise ValueError("fit diverged")
-    return {"alpha": params[0], "beta": params[1], "gamma": params[2], "m": m,
-            "residual_std": float(np.sqrt(np.mean(errors ** 2))), "state": final}
-
-
-def forecast(model: dict, horizon: int) -> np.ndarray:
-    """Point forecasts for 1..horizon steps past the end of the fitted series."""
-    state, m = model["state"], model["m"]
-    level, trend = state[0], state[1]
-    h = np.arange(1, horizon + 1)
-    out = level + h * trend
-    if m:
-        season = state[2:2 + m]     # s_{n}, s_{n-1}, ..., s_{n-m+1}
-        out = out + np.array([season[(m - ((i - 1) % m + 1)) % m] for i in h])
-    return out
-
-
-def linear(y, horizon: int) -> tuple[np.ndarray, float]:
-    y = np.asarray(y, dtype=float)
-    i = np.arange(y.size)
-    b, a = np.polyfit(i, y, 1) if y.size > 1 else (0.0, float(y[0]))
-    resid = y - (a + b * i)
-    return a + b * (y.size + np.arange(horizon)), float(np.sqrt(np.mean(resid ** 2)))
-
-
-def auto_forecast(y, horizon: int, m: int = 7) -> tuple[np.ndarray, float, str, dict]:
-    """Seasonal Holt-Winters, else Holt trend, else a straight line; the first that fits."""
-    for method, season in (("holt_winters_seasonal", m), ("holt_winters_trend", 0)):
-        try:
-            model = fit(y, season)
-            pred = forecast(model, horizon)
-            if np.all(np.isfinite(pred)) and math.isfinite(model["residual_std"]):
-                return pred, model["residual_std"], method, model
-        except (ValueError, np.linalg.LinAlgError):
-            continue
-    pred, r = linear(y, horizon)
-    return pred, r, "linear_trend", {"alpha": None, "beta": None, "gamma": None}
+        f[range(3, k), range(2, k - 1)] = 1.0  # the rest shift back one step
+    return f - np.outer(g, w), g, w
+
+
+def _maps(params: list[Params], n: int, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of parameters, the matrices that turn a series of n values into its errors and its final state."""
+    d, g, w = (np.array(a) for a in zip(*(_transition(*p, m) for p in params)))
+    seen, driven = [w], [g]         # w' D^t and D^t g: what the initial state and an old value still count
+    for _ in range(n - 1):
+        seen.append(np.einsum("pi,pij->pj", seen[-1], d))
+        driven.append(np.einsum("pij,pj->pi", d, driven[-1]))
+    design = np.stack(seen, axis=1)
+    echo = np.einsum("ptk,pk->pt", design, g)
+    back = np.arange(n)[:, None] - 1 - np.arange(n)
+    free = np.eye(n) - np.where(back >= 0, echo[:, np.maximum(back, 0)], 0.0)  # the errors from an empty start
+    start = np.linalg.pinv(design, rcond=n * np.finfo(float).eps) @ free
+    last = np.stack(driven[::-1], axis=2)
+    power = np.linalg.matrix_power(d, n)
+    return free - design @ start, power @ start + last
+
+
+def _grid(points: list[float], m: int) -> list[Params]:
+    return [(a, b, c) for a, b in itertools.product(points, points) if b <= a
+            for c in (points if m else [0.0]) if not m or c <= 1 - a]
+
+
+@lru_cache(maxsize=8)
+def _coarse(n: int, m: int, steps: int) -> tuple[list[Params], np.ndarray]:
+    params = _grid([i / (steps + 1) for i in range(1, steps + 1)], m)
+    return params, _maps(params, n, m)[0]
+
+
+def _squares(series: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """Squared error of each series under each error matrix."""
+    return np.stack([np.square(series @ e.T).sum(axis=1) for e in errors], axis=1)
+
+
+@dataclass
+class Fits:
+    """Fitted parameters, error and final state of each series; all NaN where no model fits."""
+
+    m: int
+    params: np.ndarray  # alpha, beta, gamma
+    residual_std: np.ndarray
+    state: np.ndarray
+
+    def forecast(self, horizon: int) -> np.ndarray:
+        """Point forecasts of every series for 1..horizon steps past its end."""
+        h = np.arange(1, horizon + 1)
+        out = self.state[:, :1] + h * self.state[:, 1:2]
+        if self.m:
+            out = out + self.state[:, 2:][:, (-h) % self.m]  # s_{n}, s_{n-1}, ..., s_{n-m+1}
+        return out
+
+
+def fit(series: np.ndarray, m: int = 7, coarse: int = 9) -> Fits:
+    """Fit the model (m = 0 for trend only) to every row of `series`.
+
+    Rows with values that are not finite, and all rows if they are too short, get no model.
+    """
+    series = np.atleast_2d(np.asarray(series, dtype=float))
+    count, n = series.shape
+    found = Fits(m, np.full((count, 3), np.nan), np.full(count, np.nan), np.full((count, 2 + m), np.nan))
+    rows = np.flatnonzero(np.isfinite(series).all(axis=1))
+    if n < max(2 * m, 4) or not len(rows):
+        return found
+    params, errors = _coarse(n, m, coarse)
+    best = _squares(series[rows], errors).argmin(axis=1)
+    step = 1 / (coarse + 1) / 3
+    for i in np.unique(best):
+        own = rows[best == i]
+        near = [sorted({min(0.99, max(0.01, v + k * step)) for k in (-1, 0, 1)}) for v in params[i]]
+        finer = [(a, b, c) for a in near[0] for b in near[1] for c in (near[2] if m else [0.0])
+                 if b <= a and (not m or c <= 1 - a)] or [params[i]]
+        errors_, states = _maps(finer, n, m)
+        chosen = _squares(series[own], errors_).argmin(axis=1)
+        for j in np.unique(chosen):
+            at = own[chosen == j]
+            found.params[at] = finer[j]
+            found.residual_std[at] = np.sqrt(np.mean(np.square(series[at] @ errors_[j].T), axis=1))
+            found.state[at] = series[at] @ states[j].T
+    return found
+
+
+def linear(series: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """Straight-line forecasts of every row and the standard deviation of their residuals."""
+    n = series.shape[1]
+    i = np.arange(n) - (n - 1) / 2
+    middle = series.mean(axis=1, keepdims=True)
+    slope = series @ i[:, None] / max(1.0, i @ i)
+    spread = np.sqrt(np.mean(np.square(series - middle - slope * i), axis=1))
+    return middle + slope * (np.arange(1, horizon + 1) + (n - 1) / 2), spread
+
+
+def best_forecasts(series: np.ndarray, horizon: int, seasons: tuple[int, ...], line: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Forecast every row with the first model that fits it: smoothing with each season length in turn, then a line.
+
+    Returns the forecasts, the residual deviations, the season length used (-1: the line, -2: none) and the
+    smoothing parameters.
+    """
+    count = len(series)
+    out, spread = np.full((count, horizon), np.nan), np.full(count, np.nan)
+    used, params = np.full(count, -2), np.full((count, 3), np.nan)
+    for m in seasons:
+        left = np.flatnonzero(used == -2)
+        if len(left):
+            fits = fit(series[left], m)
+            path = fits.forecast(horizon)
+            good = np.isfinite(path).all(axis=1) & np.isfinite(fits.residual_std)
+            at = left[good]
+            out[at], spread[at], params[at], used[at] = path[good], fits.residual_std[good], fits.params[good], m
+    if line:
+        left = np.flatnonzero((used == -2) & np.isfinite(series).all(axis=1))
+        out[left], spread[left] = linear(series[left], horizon)
+        used[left] = -1
+    return out, spread, used, params

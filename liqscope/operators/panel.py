@@ -31,7 +31,7 @@ from liqscope.params import DEFAULT, RiskParams
 RECORD_COLUMNS = ("txn_id", "customer_id", "ts", "booked_at", "amount_cents")
 
 
-def latest_records(txns: DataFrame) -> DataFrame:
+def latest_records(txns: DataFrame, *extra: str) -> DataFrame:
     """One row per txn_id: the record with the latest booked_at.
 
     A window keeps this to one shuffle on txn_id and a sort on the reduce
@@ -40,7 +40,7 @@ def latest_records(txns: DataFrame) -> DataFrame:
     """
     last_first = Window.partitionBy("txn_id").orderBy(F.col("booked_at").desc())
     return (txns.where(F.col("txn_id").isNotNull())
-            .select(*RECORD_COLUMNS)
+            .select(*RECORD_COLUMNS, *extra)
             .withColumn("_rn", F.row_number().over(last_first))
             .where(F.col("_rn") == 1)
             .drop("_rn"))
@@ -79,14 +79,18 @@ def quarantine(txns: DataFrame, accounts: DataFrame, p: RiskParams = DEFAULT) ->
             .select(*RECORD_COLUMNS, "reason"))
 
 
+def valid_records(txns: DataFrame, p: RiskParams = DEFAULT, *extra: str) -> DataFrame:
+    """Complete records in the span with their value `date`. Unknown accounts are still present."""
+    return latest_records(txns, *extra).where(_complete_in_span(p)).withColumn("date", _value_date(F.col("ts")))
+
+
 def valid_daily_flows(txns: DataFrame, p: RiskParams = DEFAULT) -> DataFrame:
     """Per (customer_id, date) in the span: inflow and outflow in cents and distinct records.
 
     Unknown accounts are still present; they drop out when joined to the master.
     """
-    recs = latest_records(txns).where(_complete_in_span(p))
     amt = F.col("amount_cents")
-    return (recs.groupBy("customer_id", _value_date(F.col("ts")).alias("date"))
+    return (valid_records(txns, p).groupBy("customer_id", "date")
             .agg(F.sum(F.when(amt > 0, amt).otherwise(0)).alias("in_c"),
                  F.sum(F.when(amt < 0, -amt).otherwise(0)).alias("out_c"),
                  F.count(F.lit(1)).alias("n_txns")))

@@ -1,115 +1,95 @@
 """Exact ranks and percentiles that scale past one task per group.
 
-Spark's exact `percentile` keeps every value of a group in one task, and a
-window ordered over a whole group does the same. Both break when a group
-(a segment, a class) holds billions of rows. Here a group's values are first
-reduced to (value, count) pairs, cut into `buckets` ranges by an approximate
-quantile sketch (bounded memory, partial aggregation), and the exact running
-count is built from per-bucket totals plus a window inside each bucket. The
-sketch only balances the buckets; the results are exact.
+Spark's exact `percentile` keeps every value of a group in one task, and a window ordered over a whole group
+does the same. Both break when a group (a segment, a class) holds billions of rows. Here every value has a
+grade, a coarse whole number that never falls as the value rises. Counting rows by grade is cheap, gives the
+number of rows below each grade, and names the few grades that hold the wanted percentiles. Only rows of those
+are looked at again. All sorting happens inside single grades, and rows meet their counts by group and grade,
+so no task holds a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liqscope.operators.keys import join_null_safe
 
-DEFAULT_BUCKETS = 256
+#: Grades to each doubling of a value; more make smaller pieces to sort and longer lists of counts.
+STEPS = 256
+#: Values below its inverse all but share a grade.
+FINEST = 1 << 20
 
 
-def _group_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    keys = list(keys)
-    if keys:
-        return df, keys
-    return df.withColumn("_all", F.lit(0)), ["_all"]
+def _grade(value: Column, steps: int) -> Column:
+    size = F.floor(steps * F.log2(1 + F.least(F.abs(value), F.lit(1e300)) * FINEST)).cast("int")
+    return F.when(value < 0, -size).otherwise(size)
 
 
-def _ranked_parts(df: DataFrame, keys: Sequence[str], value: str,
-                  buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Value runs per group with exact positions, and each bucket's row range.
+def _graded(df: DataFrame, keys: Sequence[str], value: str, steps: int, *extra: Column) -> tuple[DataFrame, list[str]]:
+    """Non-null values as `_v` with their grade `_b`, and the group keys (a constant one without any)."""
+    groups = [F.col(k) for k in keys] or [F.lit(0).alias("_all")]
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"), *extra)
+    return rows.withColumn("_b", _grade(F.col("_v"), steps)), list(keys) or ["_all"]
 
-    Buckets are cut at approximate quantiles of the distinct values, which
-    bounds the number of (value, count) runs one window task sorts. With a
-    `weight` column, `_w` and `_below_w` carry its sums alongside the counts.
-    """
-    df, gk = _group_keys(df, keys)
-    w = F.col(weight).cast("double") if weight else F.lit(0.0)
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*gk, F.col(value).cast("double").alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_c"), F.sum(w).alias("_w")))
-    grid = [i / buckets for i in range(1, buckets)]
-    edges = counts.groupBy(*gk).agg(F.sum("_c").alias("_n"), F.percentile_approx("_v", grid, 10000).alias("_edges"))
-    counts = join_null_safe(counts, edges, gk)
-    counts = counts.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_v")))).drop("_edges")
-    per_bucket = counts.groupBy(*gk, "_b").agg(F.sum("_c").alias("_bc"), F.sum("_w").alias("_bw"),
-                                               F.first("_n").alias("_n"))
-    by_bucket = Window.partitionBy(*gk).orderBy("_b")
-    bounds = (per_bucket.withColumn("_end", F.sum("_bc").over(by_bucket))
-              .withColumn("_offset", F.col("_end") - F.col("_bc"))
-              .withColumn("_offset_w", F.sum("_bw").over(by_bucket) - F.col("_bw")).drop("_bc", "_bw"))
-    inner = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (join_null_safe(counts.drop("_n"), bounds, [*gk, "_b"])
-              .withColumn("_below", F.col("_offset") + F.coalesce(F.sum("_c").over(inner), F.lit(0)))
-              .withColumn("_below_w", F.col("_offset_w") + F.coalesce(F.sum("_w").over(inner), F.lit(0.0))))
-    return ranked.drop("_offset", "_end", "_offset_w"), bounds.drop("_offset_w")
-
-
-def ranked_values(df: DataFrame, keys: Sequence[str], value: str,
-                  buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> DataFrame:
+
+def _offsets(sizes: DataFrame, gk: list[str], *sums: str) -> DataFrame:
+    """Add `_n`, the rows of the group, and for each column of `sums` its total over lower grades."""
+    group = Window.partitionBy(*gk)
+    lower = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("*", F.sum("_c").over(group).alias("_n"), *[
+        F.coalesce(F.sum(c).over(lower), F.lit(0)).alias(f"_under{c}") for c in sums])
+
+
+def ranked_values(df: DataFrame, keys: Sequence[str], value: str, steps: int = STEPS, weight: str | None = None) -> DataFrame:
     """Distinct non-null values per group with their exact position in the group's order.
 
-    Returns keys..., `_v` (the value as double), `_c` (rows with that value),
-    `_below` (rows of the group with a smaller value), `_n` (non-null rows of
-    the group) and `_b` (bucket index). With no keys the whole frame is one group.
+    Returns keys..., `_v` (the value as double), `_c` (rows with that value), `_below` (rows of the group with
+    a smaller value) and `_n` (non-null rows of the group). With a `weight` column, `_w` and `_below_w` carry
+    its sums alongside the counts. With no keys the whole frame is one group.
     """
-    ranked, _ = _ranked_parts(df, keys, value, buckets, weight)
-    return ranked if list(keys) else ranked.drop("_all")
+    w = F.col(weight).cast("double") if weight else F.lit(0.0)
+    rows, gk = _graded(df, keys, value, steps, w.alias("_w"))
+    counts = rows.groupBy(*gk, "_b", "_v").agg(F.count("*").alias("_c"), F.sum("_w").alias("_w"))
+    sizes = _offsets(counts.groupBy(*gk, "_b").agg(F.sum("_c").alias("_c"), F.sum("_w").alias("_w")), gk, "_c", "_w")
+    lower = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    below = lambda c: F.col(f"_under{c}") + F.coalesce(F.sum(c).over(lower), F.lit(0))
+    return join_null_safe(counts, sizes.drop("_c", "_w"), [*gk, "_b"]).select(
+        *keys, "_v", "_c", "_w", below("_c").alias("_below"), below("_w").alias("_below_w"), "_n")
 
 
-def average_ranks(df: DataFrame, keys: Sequence[str], value: str,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def average_ranks(df: DataFrame, keys: Sequence[str], value: str, steps: int = STEPS) -> DataFrame:
     """Per group and distinct value: its 1-based rank, ties taking the average rank.
 
     Returns keys..., `value`, `_c` (rows with the value), `_n` and `rank`.
     """
-    ranked = ranked_values(df, keys, value, buckets)
-    return ranked.select(*keys, F.col("_v").alias(value), "_c", "_n",
-                         (F.col("_below") + (F.col("_c") + 1) / 2.0).alias("rank"))
+    return ranked_values(df, keys, value, steps).select(
+        *keys, F.col("_v").alias(value), "_c", "_n", (F.col("_below") + (F.col("_c") + 1) / 2.0).alias("rank"))
 
 
-def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                      probs: dict[str, float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], steps: int = STEPS) -> DataFrame:
     """Exact percentiles per group, interpolating linearly at position p*(n-1).
 
-    `probs` maps output column names to probabilities. Returns keys..., `n`
-    (non-null values) and one column per entry of `probs`. Groups whose values
-    are all null are not returned.
+    `probs` maps output column names to probabilities. Returns keys..., `n` (non-null values) and one column
+    per entry of `probs`. Groups whose values are all null are not returned. The input is read twice.
     """
-    df, gk = _group_keys(df, keys)
-    ranked, bounds = _ranked_parts(df, gk, value, buckets)
-    names = list(probs)
-    # Wanted 1-based ranks: the two neighbours of position p*(n-1), per probability.
-    wanted = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_pi"), F.lit(float(probs[name])).alias("_p"), F.lit(side).alias("_side"))
-        for i, name in enumerate(names) for side in (0, 1)]))
-    ranks = bounds.select(*gk, "_b", "_offset", "_end", "_n", wanted.alias("_t")).select(
-        *gk, "_b", "_offset", "_end", "_n", "_t._pi", "_t._side",
-        (F.col("_t._p") * (F.col("_n") - 1)).alias("_pos"))
-    rank = F.least(F.floor("_pos") + 1 + F.col("_side"), F.col("_n"))
-    # Keep each wanted rank only on the bucket that holds it, then find its run there.
-    ranks = ranks.withColumn("_r", rank).where((F.col("_offset") < F.col("_r")) & (F.col("_r") <= F.col("_end")))
-    ranks = ranks.select(*gk, "_b", "_n", "_pi", "_side", "_pos", "_r")
-    picked = join_null_safe(ranks, ranked.select(*gk, "_b", "_v", "_c", "_below"), [*gk, "_b"]).where(
-        (F.col("_below") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_c")))
-    frac = F.col("_pos") - F.floor("_pos")
-    lo = F.max(F.when(F.col("_side") == 0, F.col("_v")))
-    hi = F.max(F.when(F.col("_side") == 1, F.col("_v")))
-    per_prob = picked.groupBy(*gk, "_pi").agg(
-        F.first("_n").alias("n"), (lo + F.first(frac) * (hi - lo)).alias("_q"))
-    out = per_prob.groupBy(*gk).agg(F.first("n").alias("n"), *[
-        F.max(F.when(F.col("_pi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)])
-    return out.select(*keys, "n", *names)
+    rows, gk = _graded(df, keys, value, steps)
+    position = {name: F.lit(float(p)) * (F.col("_n") - 1) for name, p in probs.items()}
+
+    def holds(name: str, side: int, start: str) -> Column:
+        """Whether the `_c` rows after the first `start` ones include the lower or upper neighbour of a position."""
+        rank = F.least(F.floor(position[name]) + side, F.col("_n") - 1)
+        return (F.col(start) <= rank) & (rank < F.col(start) + F.col("_c"))
+
+    sizes = _offsets(rows.groupBy(*gk, "_b").agg(F.count("*").alias("_c")), gk, "_c")
+    wanted = sizes.where(reduce(Column.__or__, [holds(name, side, "_under_c") for name in probs for side in (0, 1)]))
+    runs = join_null_safe(rows, wanted.drop("_c"), [*gk, "_b"]).groupBy(*gk, "_b", "_n", "_under_c", "_v").agg(F.count("*").alias("_c"))
+    lower = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_below", F.col("_under_c") + F.coalesce(F.sum("_c").over(lower), F.lit(0)))
+    neighbour = lambda name, side: F.max(F.when(holds(name, side, "_below"), F.col("_v"))).alias(f"_{side}_{name}")
+    found = runs.groupBy(*gk).agg(F.first("_n").alias("_n"), *[neighbour(name, side) for name in probs for side in (0, 1)])
+    between = lambda name: F.col(f"_0_{name}") + (position[name] - F.floor(position[name])) * (F.col(f"_1_{name}") - F.col(f"_0_{name}"))
+    return found.select(*keys, F.col("_n").alias("n"), *[between(name).alias(name) for name in probs])

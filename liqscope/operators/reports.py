@@ -23,8 +23,8 @@ def filter_segments(df: DataFrame, segments: Sequence[str]) -> DataFrame:
     return df.where(F.col("segment").isin(segments))
 
 
-def segment_customers(profiles: DataFrame, segment: str) -> DataFrame:
-    return profiles.where(F.col("segment") == segment).select("customer_id")
+def segment_customers(accounts: DataFrame, segment: str) -> DataFrame:
+    return accounts.where(F.col("segment") == segment).select("customer_id")
 
 
 def customer_balance_trend(pop: DataFrame, customer_id: str) -> DataFrame:
@@ -202,3 +202,37 @@ def classification_report(pairs: DataFrame, label: str = "actual", prediction: s
     cols = ["class", "precision", "recall", "f1", "support"]
     return per.select(*cols).unionByName(acc.select(*cols)).unionByName(macro.select(*cols)) \
         .unionByName(weighted.select(*cols))
+
+
+def savings_offers(pop: DataFrame, forecast: DataFrame, segment_dim: DataFrame, p: RiskParams = DEFAULT) -> DataFrame:
+    """Customers forecast to rise above `p.spike_ratio` times their median balance, with what they could put aside.
+
+    The spare amount is the lowest point of the forecast band, so that saving it leads to no forecast overdraft.
+    """
+    usual = pop.groupBy("customer_id").agg(F.median("balance").alias("usual_balance"))  # one value a day of the span
+    spike = F.col("balance_pred") > p.spike_ratio * F.col("usual_balance")
+    offers = forecast.join(usual.where("usual_balance > 0"), "customer_id").groupBy("customer_id", "segment", "usual_balance").agg(
+        F.count_if(spike).alias("spike_days"), F.min(F.when(spike, F.col("date"))).alias("first_spike"),
+        F.min("balance_lower").alias("spare_amount"))
+    return offers.where("spike_days > 0 and spare_amount > 0").join(
+        segment_dim.select("segment", "opportunity"), "segment", "left").select(
+        "customer_id", "segment", "usual_balance", "spike_days", "first_spike", "spare_amount", "opportunity")
+
+
+def watch_state(profiles: DataFrame, forecast: DataFrame) -> DataFrame:
+    """(customer_id, segment, tier, warned) of one risk run; customers without a forecast are not warned."""
+    warned = forecast.groupBy("customer_id").agg(F.bool_or("ews_overdraft_flag").alias("warned"))
+    return profiles.join(warned, "customer_id", "left").select(
+        "customer_id", "segment", F.col("risk_tier").alias("tier"), F.coalesce("warned", F.lit(False)).alias("warned"))
+
+
+def risk_watch_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers whose tier or overdraft warning differs between two `watch_state`s, and whether for the worse."""
+    rank = lambda c: F.array_position(F.array(*map(F.lit, ("Low", "Medium", "High"))), F.col(c))
+    then = before.select("customer_id", F.col("tier").alias("tier_before"), F.col("warned").alias("warned_before"))
+    both = after.withColumnsRenamed({"tier": "tier_after", "warned": "warned_after"}).join(then, "customer_id")
+    moved = F.col("tier_before") != F.col("tier_after")
+    worse = F.when(moved, rank("tier_after") > rank("tier_before")).otherwise(F.col("warned_after"))
+    return both.where(moved | (F.col("warned_before") != F.col("warned_after"))).select(
+        "customer_id", "segment", "tier_before", "tier_after", "warned_before", "warned_after",
+        F.when(worse, "worse").otherwise("better").alias("change"))

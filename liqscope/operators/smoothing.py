@@ -1,14 +1,12 @@
-"""Exponential-smoothing forecasts fitted per key in parallel.
+"""Exponential-smoothing forecasts of many series in parallel.
 
-Each key's series (at most one value per day, so bounded by the history
-length) is fitted in one `applyInPandas` call; Spark spreads the keys over
-the executors, so eight segments or millions of customers use the same
-code. The fit itself is `liqscope.functions.smoothing`.
+Each key's series (at most one value per day, so bounded by the history length) becomes one array. Python
+gets batches of arrays and fits all series of a batch together; see `liqscope.functions.smoothing`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,37 +17,7 @@ from liqscope.functions import smoothing
 from liqscope.functions.columns import forecast_week
 from liqscope.params import DEFAULT, RiskParams
 
-OUT = ("date DATE, forecast_index INT, balance_pred DOUBLE, balance_lower DOUBLE, balance_upper DOUBLE, "
-       "residual_std DOUBLE, method STRING, alpha DOUBLE, beta DOUBLE, gamma DOUBLE")
-
-
-def _fitter(keys: list[str], y: str, p: RiskParams, mode: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        series = pdf[y].to_numpy(dtype=float)
-        if series.size < p.min_points:
-            return pd.DataFrame(columns=keys + [c.split()[0] for c in OUT.split(", ")])
-        if mode == "auto":
-            pred, r, method, model = smoothing.auto_forecast(series, p.horizon, p.season)
-        else:
-            try:
-                model = smoothing.fit(series, p.season if mode == "seasonal" else 0)
-                pred, r = smoothing.forecast(model, p.horizon), model["residual_std"]
-                method = "holt_winters_seasonal" if mode == "seasonal" else "holt_winters_trend"
-            except (ValueError, np.linalg.LinAlgError):
-                return pd.DataFrame(columns=keys + [c.split()[0] for c in OUT.split(", ")])
-        last = pd.Timestamp(pdf["date"].iloc[-1])
-        h = np.arange(p.horizon)
-        out = pd.DataFrame({
-            "date": [(last + pd.Timedelta(days=int(i) + 1)).date() for i in h],
-            "forecast_index": h.astype("int32"),
-            "balance_pred": pred, "balance_lower": pred - p.band_z * r, "balance_upper": pred + p.band_z * r,
-            "residual_std": r, "method": method,
-            "alpha": model.get("alpha"), "beta": model.get("beta"), "gamma": model.get("gamma")})
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
-    return run
+METHODS = {-1: "linear_trend", 0: "holt_winters_trend"}
 
 
 def smoothing_forecast(series: DataFrame, keys: Sequence[str], y: str, mode: str = "auto",
@@ -61,7 +29,26 @@ def smoothing_forecast(series: DataFrame, keys: Sequence[str], y: str, mode: str
     Keys with fewer than `p.min_points` values give no rows.
     """
     keys = list(keys)
-    key_types = ", ".join(f"{k} {dict(series.dtypes)[k]}" for k in keys)
-    rows = series.where(F.col(y).isNotNull()).select(*keys, "date", F.col(y).cast("double").alias(y))
-    out = rows.groupBy(*keys).applyInPandas(_fitter(keys, y, p, mode), f"{key_types}, {OUT}")
-    return out.withColumn("forecast_week", forecast_week(F.col("forecast_index")))
+    seasons = {"seasonal": (p.season,), "trend": (0,), "auto": (p.season, 0)}[mode]
+    point = F.struct("date", F.col(y).cast("double").alias("y"))
+    held = series.where(F.col(y).isNotNull()).groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    held = held.where(F.size("points") >= p.min_points).select(
+        *keys, F.get("points", F.size("points") - 1)["date"].alias("last"), F.col("points.y").alias("values"))
+    fields = [f"{k} {dict(series.dtypes)[k]}" for k in keys] + [
+        "last date", "path array<double>", "residual_std double", "method string", "alpha double", "beta double", "gamma double"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for _, part in rows.groupby(rows["values"].map(len)):
+                path, spread, used, params = smoothing.best_forecasts(
+                    np.stack(part["values"].to_list()), p.horizon, seasons, mode == "auto")
+                fitted = part.drop(columns="values").assign(
+                    path=list(path), residual_std=spread, method=[METHODS.get(m, "holt_winters_seasonal") for m in used],
+                    alpha=params[:, 0], beta=params[:, 1], gamma=params[:, 2])
+                yield fitted[used > -2]
+
+    out = held.mapInPandas(run, ", ".join(fields)).select("*", F.posexplode("path").alias("forecast_index", "balance_pred"))
+    half = p.band_z * F.col("residual_std")
+    return out.select(*keys, F.date_add("last", F.col("forecast_index") + 1).alias("date"), "forecast_index", "balance_pred",
+                      (F.col("balance_pred") - half).alias("balance_lower"), (F.col("balance_pred") + half).alias("balance_upper"),
+                      "residual_std", "method", "alpha", "beta", "gamma", forecast_week(F.col("forecast_index")).alias("forecast_week"))

@@ -1,12 +1,13 @@
 """Batch jobs that write their outputs: forecasting, statistical report, publishing,
 CSV export, the dashboard load and the restartable nightly run.
 
-Every job writes under an output folder it is given (or a fresh one under
-the session's shared checkpoint folder) and never deletes anything.
+Every job writes under an output folder it is given (or one under the
+session's shared checkpoint folder) and never deletes anything.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -28,6 +29,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "liqscope-runs", f"{name}-{uuid.uuid4().hex}")
 
 
+def tables_dir(spark: SparkSession, root: str) -> str:
+    """The folder for the result tables of one data folder, always the same, so that a rerun replaces them."""
+    return os.path.join(checkpoint_dir(spark), "liqscope-tables", hashlib.md5(root.encode()).hexdigest())
+
+
 # Forecasting ----------------------------------------------------------------------------
 
 def segment_smoothing_forecast(ws: RiskWorkspace) -> DataFrame:
@@ -172,9 +178,9 @@ def dashboard_table_load(spark: SparkSession, root: str) -> DataFrame:
 # Nightly run --------------------------------------------------------------------------------
 
 class Steps:
-    """Steps of a batch in one run folder: a step that was written completely is skipped on restart.
+    """Steps of a batch in one run folder: a step that was published is skipped on restart.
 
-    Each attempt writes a new version folder, so what a stopped attempt left behind does no harm.
+    A stopped attempt publishes nothing, so what it left behind does no harm.
     """
 
     def __init__(self, spark: SparkSession, run_dir: str):
@@ -185,7 +191,8 @@ class Steps:
         out = store.read_published(self.spark, self.run_dir, name)
         status = "done" if out is None else "skipped"
         if out is None:
-            out = store.write_version(build(), self.run_dir, name)
+            store.publish(self.spark, {name: build()}, self.run_dir)
+            out = store.read_published(self.spark, self.run_dir, name)
         self.log.append((name, status, out.count(), round(time.time() - start, 3)))
         return out
 
@@ -204,7 +211,7 @@ def nightly_risk_run(spark: SparkSession, root: str, run_dir: str | None = None)
     step = Steps(spark, run_dir)
 
     def with_models(build: Callable[[RiskWorkspace, str], DataFrame]) -> DataFrame:
-        folder = os.path.join(run_dir, "models", store.new_version())
+        folder = os.path.join(run_dir, "models", store.new_stamp())
         return build(ws, folder).withColumn("model_dir", F.lit(folder))
 
     step("panel", lambda: ws.panel)

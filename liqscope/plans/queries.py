@@ -6,23 +6,30 @@ These are the entry points a data team schedules or calls from a notebook.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from liqscope.functions.columns import normalize_segment
 from liqscope.operators import anomalies as an
+from liqscope.operators import backtest as bt
 from liqscope.operators import briefs as br
+from liqscope.operators import cashflow as cf
 from liqscope.operators import forecast as fc
 from liqscope.operators import ml
 from liqscope.operators import panel
+from liqscope.operators import profiles
 from liqscope.operators import profiling as pf
 from liqscope.operators import reports as rp
+from liqscope.operators import restatement, sketches
 from liqscope.operators import segment_reports as sr
 from liqscope.operators import stats as sx
 from liqscope.operators import stress as st
-from liqscope.plans import jobs
+from liqscope.operators.population import population
+from liqscope.plans import jobs, refresh
 from liqscope.plans.workspace import RiskWorkspace
 from liqscope.sources import store
 from liqscope.streaming import feed
@@ -32,24 +39,30 @@ DEFAULT_CUSTOMER = "CB0000000007"
 DEFAULT_SEGMENT = "gig_worker"
 DEFAULT_SEGMENT_FILTER = ("gig_worker", "sme_distressed")
 
+# The weekly run before the last: what had been booked by then, and the days it covered.
+LAST_WEEK_BOOKED = dt.datetime(2026, 5, 24)
+LAST_WEEK_END = dt.date(2026, 5, 23)
+# Past dates from which the forecast is tested.
+BACKTEST_DATES = tuple(dt.date(2026, 4, 2) + dt.timedelta(weeks=i) for i in range(5))
+
 
 def _ws(spark: SparkSession, root: str) -> RiskWorkspace:
     return RiskWorkspace(spark, root)
 
 
-def _table(df: DataFrame, name: str, tables: str | None) -> DataFrame:
-    """Write a result table as the newest version under `tables` (default: a new run folder) and read it back."""
-    return store.write_version(df, tables or jobs.fresh_dir(df.sparkSession, "tables"), name)
+def _table(df: DataFrame, name: str, root: str, tables: str | None) -> DataFrame:
+    """Write a result table in the place of the last run's and read it back; `tables` defaults to a folder for `root`."""
+    return store.replace_table(df, tables or jobs.tables_dir(df.sparkSession, root), name)
 
 
 # Panel and population -----------------------------------------------------------
 
 def daily_balance_panel(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    return _table(_ws(spark, root).panel, "daily_panel", tables)
+    return _table(_ws(spark, root).panel, "daily_panel", root, tables)
 
 
 def txn_quarantine(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    return _table(_ws(spark, root).quarantine, "txn_quarantine", tables)
+    return _table(_ws(spark, root).quarantine, "txn_quarantine", root, tables)
 
 
 def txn_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -57,19 +70,31 @@ def txn_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_build(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    return _table(_ws(spark, root).population, "population", tables)
+    ws = _ws(spark, root)
+    return _table(population(ws.txns, ws.accounts, ws.params), "population", root, tables)
+
+
+def population_refresh(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Publish the population as of last week, bring it up to date with what was booked since, and report whose past changed."""
+    ws, store_dir = _ws(spark, root), store_dir or jobs.fresh_dir(spark, "population")
+    then = ws.as_booked(LAST_WEEK_BOOKED)
+    refresh.publish_population(then.txns, ws.accounts, store_dir, ws.params)
+    since = ws.txns.where(F.col("booked_at") >= F.lit(str(LAST_WEEK_BOOKED)).cast("timestamp_ntz"))
+    refresh.refresh_population(ws.txns, since, ws.accounts, store_dir, ws.params)
+    return store.replace_table(restatement.restated_accounts(then.txns, ws.txns, ws.accounts, ws.params), store_dir, "restatements")
 
 
 def customer_profiles(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    return _table(_ws(spark, root).profiles, "population_meta", tables)
+    return _table(_ws(spark, root).profiles, "population_meta", root, tables)
 
 
 def segment_daily_summary(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    return _table(_ws(spark, root).summary, "segment_summary", tables)
+    ws = _ws(spark, root)
+    return _table(profiles.segment_daily_summary(ws.population, ws.params), "segment_summary", root, tables)
 
 
 def customer_features(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    return _table(_ws(spark, root).features, "customer_features", tables)
+    return _table(_ws(spark, root).features, "customer_features", root, tables)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +104,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # Anomalies ------------------------------------------------------------------------
 
 def zscore_anomalies(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    return _table(_ws(spark, root).anomalies, "anomalies", tables)
+    return _table(_ws(spark, root).anomalies, "anomalies", root, tables)
 
 
 def ews_console(spark: SparkSession, root: str) -> DataFrame:
@@ -136,6 +161,44 @@ def band_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return an.band_anomalies(cut.forecasts, ws.population)
 
 
+def forecast_backtest(spark: SparkSession, root: str, cutoffs=BACKTEST_DATES) -> DataFrame:
+    ws = _ws(spark, root)
+    return bt.forecast_accuracy(bt.forecast_outcomes(ws.population, ws.summary, cutoffs, ws.params))
+
+
+def early_warning_backtest(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return bt.warning_accuracy(bt.forecast_outcomes(ws.population, ws.summary, [ws.backtest_end], ws.params))
+
+
+def risk_watch_changes(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    then = ws.as_booked(LAST_WEEK_BOOKED, LAST_WEEK_END)
+    return rp.risk_watch_changes(*(rp.watch_state(w.profiles, w.forecasts) for w in (then, ws)))
+
+
+# Cash flow -------------------------------------------------------------------------
+
+def payday_gaps(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return cf.payday_gaps(ws.panel, ws.txns, ws.params)
+
+
+def overdraft_episodes(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return cf.overdraft_episodes(ws.panel, ws.txns, ws.params)
+
+
+def income_shock_stress(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return cf.income_shock_stress(ws.panel, ws.income_shocks, ws.params)
+
+
+def savings_offers(spark: SparkSession, root: str) -> DataFrame:
+    ws = _ws(spark, root)
+    return rp.savings_offers(ws.population, ws.forecasts, ws.segment_dim, ws.params)
+
+
 # Views and filters ----------------------------------------------------------------
 
 def customer_balance_trend(spark: SparkSession, root: str, customer_id: str = DEFAULT_CUSTOMER) -> DataFrame:
@@ -143,11 +206,13 @@ def customer_balance_trend(spark: SparkSession, root: str, customer_id: str = DE
 
 
 def segment_customers(spark: SparkSession, root: str, segment: str = DEFAULT_SEGMENT) -> DataFrame:
-    return rp.segment_customers(_ws(spark, root).profiles, segment)
+    return rp.segment_customers(panel.account_master(_ws(spark, root).accounts), segment)
 
 
 def segment_filter(spark: SparkSession, root: str, segments=DEFAULT_SEGMENT_FILTER) -> DataFrame:
-    return rp.filter_segments(_ws(spark, root).population, segments)
+    ws = _ws(spark, root)
+    accounts = rp.filter_segments(ws.accounts.withColumn("segment", normalize_segment(F.col("segment"))), segments)
+    return population(ws.txns, accounts, ws.params)
 
 
 def exposure_band_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +277,7 @@ def customer_forecast_linear(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_meta_build(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    return _table(_ws(spark, root).forecast_meta, "forecast_meta", tables)
+    return _table(_ws(spark, root).forecast_meta, "forecast_meta", root, tables)
 
 
 def drift_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -315,6 +380,13 @@ def segment_balance_quantiles_approx(spark: SparkSession, root: str) -> DataFram
     return pf.segment_balance_quantiles_approx(_ws(spark, root).population)
 
 
+def period_summary_approx(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Store one summary per segment and day, and answer the months and the whole history from them."""
+    ws = _ws(spark, root)
+    daily = _table(sketches.daily_sketches(ws.population, ws.txns, ws.accounts, ws.params), "segment_day_sketches", root, tables)
+    return sketches.period_summary(daily, sketches.history_periods(ws.params))
+
+
 def sample_rows(spark: SparkSession, root: str, n: int = 5000, seed: int = 42) -> DataFrame:
     return pf.sample_rows(_ws(spark, root).population, ["customer_id", "date"], n, seed)
 

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the reports return.
 
 Each constant is a complete query over the raw tables registered as views
-named txns, accounts, segment_dim and scenarios. They restate the report
+named txns, accounts, segment_dim, scenarios and income_shocks. They restate the report
 definitions in plain SQL, independently of the Spark operators, and serve
 as the expected results in the test suite. Shared steps are kept as CTE
 text and concatenated, so every query reads the raw tables itself.
@@ -681,6 +681,103 @@ SELECT customer_id, segment, fhs_mean, bal_mean, risk_tier,
 FROM j"""
 
 
+# Earlier states and cash flow -------------------------------------------------------------
+
+_LAST_WEEK = "txns AS (SELECT * FROM txns WHERE booked_at < TIMESTAMP '2026-05-24'), "
+
+_UPTO = """(WITH population AS (SELECT * FROM whole WHERE date <= DATE '{day}')""" + _FORECAST + """
+  SELECT DATE '{day}' AS cutoff, f.*, w.balance, c.last_balance
+  FROM forecasts f JOIN whole w USING (customer_id, date) JOIN cust_last c USING (customer_id))"""
+
+_OUTCOMES = _BASE + """,
+whole AS (SELECT * FROM population), outcomes AS (
+""" + " UNION ALL ".join(_UPTO.format(day=f"2026-04-{day}") for day in ("02", "09", "16", "23", "30")) + ")"
+
+FORECAST_BACKTEST = _with(_OUTCOMES) + """
+SELECT *, rmse < naive_rmse AS beats_naive FROM (
+  SELECT cutoff, segment, count(*) AS n, sqrt(avg(power(balance - balance_pred, 2))) AS rmse,
+         sqrt(avg(power(balance - naive_balance, 2))) AS naive_rmse,
+         100.0 * count(*) FILTER (WHERE balance BETWEEN balance_lower AND balance_upper) / count(*) AS coverage_pct
+  FROM outcomes GROUP BY cutoff, segment)"""
+
+EARLY_WARNING_BACKTEST = _with(_OUTCOMES) + """,
+customers AS (
+  SELECT customer_id, segment, bool_or(ews_overdraft_flag) AS warned,
+         min(date_diff('day', cutoff, date)) FILTER (WHERE balance < 0) AS lead
+  FROM outcomes WHERE cutoff = DATE '2026-04-30' AND last_balance >= 0 GROUP BY customer_id, segment),
+both_ways AS (SELECT * FROM customers UNION ALL SELECT customer_id, '*', warned, lead FROM customers)
+SELECT *, n_hits / nullif(n_warned, 0) AS precision, n_hits / nullif(n_overdrawn, 0) AS recall FROM (
+  SELECT segment, count(*) AS n_customers, count(*) FILTER (WHERE warned) AS n_warned, count(lead) AS n_overdrawn,
+         count(lead) FILTER (WHERE warned) AS n_hits, avg(lead) FILTER (WHERE warned) AS mean_lead_days
+  FROM both_ways GROUP BY segment)"""
+
+POPULATION_REFRESH = "WITH before AS (WITH " + _LAST_WEEK + _BASE + """ SELECT * FROM panel_c), after AS (WITH """ + _BASE + """ SELECT * FROM panel_c)
+SELECT a.customer_id, min(a.date) FILTER (WHERE moved) AS first_changed, count(*) FILTER (WHERE moved) AS changed_days,
+       CAST(arg_max(b.bal_c, a.date) AS DOUBLE) / 100 AS balance_before, CAST(arg_max(a.bal_c, a.date) AS DOUBLE) / 100 AS balance_after
+FROM (SELECT a.*, (a.in_c, a.out_c, a.bal_c) <> (b.in_c, b.out_c, b.bal_c) AS moved
+      FROM after a JOIN before b USING (customer_id, date)) a JOIN before b USING (customer_id, date)
+GROUP BY a.customer_id HAVING count(*) FILTER (WHERE moved) > 0"""
+
+_WATCH = """SELECT p.customer_id, p.segment, p.risk_tier AS tier, coalesce(bool_or(f.ews_overdraft_flag), false) AS warned
+  FROM profiles p LEFT JOIN forecasts f USING (customer_id) GROUP BY ALL"""
+
+RISK_WATCH_CHANGES = ("WITH before AS (WITH " + _LAST_WEEK + _BASE.replace("2026-05-31", "2026-05-24").replace("2026-05-30", "2026-05-23")
+                      + _FORECAST + _WATCH + "), after AS (WITH " + _BASE + _FORECAST + _WATCH + """)
+SELECT customer_id, a.segment, b.tier AS tier_before, a.tier AS tier_after, b.warned AS warned_before, a.warned AS warned_after,
+       CASE WHEN a.tier <> b.tier THEN CASE WHEN a.tier = 'High' OR b.tier = 'Low' THEN 'worse' ELSE 'better' END
+            WHEN a.warned THEN 'worse' ELSE 'better' END AS change
+FROM after a JOIN before b USING (customer_id) WHERE a.tier <> b.tier OR a.warned <> b.warned""")
+
+_RECORDS = """,
+records AS (
+  SELECT t.txn_id, t.customer_id, CAST(t.ts AS DATE) AS date, t.amount_cents, t.channel FROM (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY booked_at DESC) AS rn FROM txns) t
+  JOIN accounts USING (customer_id)
+  WHERE rn = 1 AND t.amount_cents IS NOT NULL AND CAST(t.ts AS DATE) BETWEEN DATE '2026-03-02' AND DATE '2026-05-30')"""
+
+PAYDAY_GAPS = _with(_BASE, _RECORDS) + """,
+paid AS (SELECT DISTINCT customer_id, date FROM records
+         WHERE amount_cents > 0 AND regexp_matches(channel, '^\\s*payroll\\s*$', 'i')),
+gaps AS (SELECT customer_id, date AS payday, lag(date) OVER (PARTITION BY customer_id ORDER BY date) AS previous_payday FROM paid)
+SELECT g.customer_id, payday, p.segment, previous_payday, min(bal_c) / 100 AS lowest_balance,
+       arg_min(p.date, (bal_c, p.date)) AS lowest_date, count(*) FILTER (WHERE bal_c < 0) AS days_below_zero,
+       min(bal_c) BETWEEN -20000 AND -1 AS offer_buffer
+FROM gaps g JOIN panel_c p ON p.customer_id = g.customer_id AND p.date >= previous_payday AND p.date < payday
+GROUP BY ALL"""
+
+OVERDRAFT_EPISODES = _with(_BASE, _RECORDS) + """,
+runs AS (
+  SELECT customer_id, segment, min(date) AS start_date, max(date) AS end_date, count(*) AS days, min(bal_c) AS low FROM (
+    SELECT *, date - CAST(row_number() OVER (PARTITION BY customer_id ORDER BY date) AS INTEGER) AS island
+    FROM panel_c WHERE bal_c < 0) GROUP BY customer_id, segment, island),
+causes AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, date ORDER BY amount_cents, txn_id) AS place
+                 FROM records WHERE amount_cents < 0) WHERE place = 1)
+SELECT r.customer_id, start_date, end_date, r.segment, days, low / 100 AS lowest_balance, end_date = DATE '2026-05-30' AS ongoing,
+       txn_id AS cause_txn_id, -amount_cents / 100 AS cause_amount, lower(trim(channel)) AS cause_channel
+FROM runs r LEFT JOIN causes c ON c.customer_id = r.customer_id AND c.date = start_date"""
+
+INCOME_SHOCK_STRESS = _with(_BASE) + """,
+paths AS (
+  SELECT s.shock_id, p.customer_id, e.bal_c / 100 + sum(p.in_c / 100 * (1 - income_cut) - p.out_c / 100 * (1 + spend_rise)) OVER w AS stressed,
+         e.bal_c / 100 + sum((p.in_c - p.out_c) / 100) OVER w AS plain
+  FROM panel_c p JOIN panel_c e ON e.customer_id = p.customer_id AND e.date = DATE '2026-05-30'
+  JOIN income_shocks s ON s.segment = p.segment WHERE p.date > DATE '2026-04-30'
+  WINDOW w AS (PARTITION BY s.shock_id, p.customer_id ORDER BY p.date)),
+lows AS (SELECT shock_id, customer_id, min(stressed) AS low, min(plain) AS plain FROM paths GROUP BY ALL)
+SELECT s.shock_id, s.scenario, s.segment, count(low) AS n_customers, count(*) FILTER (WHERE low < -0.0001) AS n_overdrawn,
+       count(*) FILTER (WHERE low < -0.0001 AND plain >= -0.0001) AS n_new,
+       coalesce(sum(-low) FILTER (WHERE low < -0.0001), 0) AS shortfall
+FROM income_shocks s LEFT JOIN lows USING (shock_id) GROUP BY ALL"""
+
+SAVINGS_OFFERS = _with(_BASE, _FORECAST) + """,
+usual AS (SELECT customer_id, median(balance) AS usual_balance FROM population GROUP BY customer_id)
+SELECT f.customer_id, f.segment, usual_balance, count(*) FILTER (WHERE balance_pred > 1.2 * usual_balance) AS spike_days,
+       min(f.date) FILTER (WHERE balance_pred > 1.2 * usual_balance) AS first_spike, min(balance_lower) AS spare_amount, d.opportunity
+FROM forecasts f JOIN usual USING (customer_id) LEFT JOIN segment_dim d ON d.segment = f.segment
+WHERE usual_balance > 0 GROUP BY ALL HAVING spike_days > 0 AND spare_amount > 0"""
+
+
 def all_queries() -> dict[str, str]:
     """Report name -> reference SQL."""
     return {
@@ -750,4 +847,12 @@ def all_queries() -> dict[str, str]:
         "standardize_features": STANDARDIZE_FEATURES,
         "segment_silhouette": SEGMENT_SILHOUETTE,
         "features_with_profile": FEATURES_WITH_PROFILE,
+        "forecast_backtest": FORECAST_BACKTEST,
+        "early_warning_backtest": EARLY_WARNING_BACKTEST,
+        "population_refresh": POPULATION_REFRESH,
+        "risk_watch_changes": RISK_WATCH_CHANGES,
+        "payday_gaps": PAYDAY_GAPS,
+        "overdraft_episodes": OVERDRAFT_EPISODES,
+        "income_shock_stress": INCOME_SHOCK_STRESS,
+        "savings_offers": SAVINGS_OFFERS,
     }

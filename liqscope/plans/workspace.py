@@ -53,6 +53,10 @@ class RiskWorkspace:
     def scenarios(self) -> DataFrame:
         return tables.read_scenarios(self.spark, self.root)
 
+    @cached_property
+    def income_shocks(self) -> DataFrame:
+        return tables.read_income_shocks(self.spark, self.root)
+
     # Panel and population ---------------------------------------------------
     @cached_property
     def panel(self) -> DataFrame:
@@ -107,7 +111,13 @@ class RiskWorkspace:
     def segment_exposure(self) -> DataFrame:
         return forecast.segment_exposure(self.forecasts, self.population, self.params)
 
-    # Backtest ---------------------------------------------------------------
+    # Earlier states -----------------------------------------------------------
+    def as_booked(self, before: dt.datetime, span_end: dt.date | None = None) -> "RiskWorkspace":
+        """The same data as it stood when only the records booked before a time had arrived."""
+        then = RiskWorkspace(self.spark, self.root, replace(self.params, span_end=span_end or self.params.span_end))
+        then.__dict__["txns"] = self.txns.where(F.col("booked_at") < F.lit(str(before)).cast("timestamp_ntz"))
+        return then
+
     @property
     def backtest_end(self) -> dt.date:
         """Last history day of the backtest: the span end minus one horizon."""

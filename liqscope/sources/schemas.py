@@ -36,11 +36,20 @@ SCENARIOS = T.StructType([
     T.StructField("shock", T.DoubleType()),
 ])
 
+INCOME_SHOCKS = T.StructType([
+    T.StructField("shock_id", T.LongType()),
+    T.StructField("scenario", T.StringType()),
+    T.StructField("segment", T.StringType()),
+    T.StructField("income_cut", T.DoubleType()),
+    T.StructField("spend_rise", T.DoubleType()),
+])
+
 INPUTS = {
     "txns": TXNS,
     "accounts": ACCOUNTS,
     "segment_dim": SEGMENT_DIM,
     "scenarios": SCENARIOS,
+    "income_shocks": INCOME_SHOCKS,
 }
 
 

@@ -34,3 +34,7 @@ def read_segment_dim(spark: SparkSession, root: str) -> DataFrame:
 
 def read_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "scenarios")
+
+
+def read_income_shocks(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "income_shocks")

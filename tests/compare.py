@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("txns", "accounts", "segment_dim", "scenarios")
+TABLES = ("txns", "accounts", "segment_dim", "scenarios", "income_shocks")
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:

@@ -103,7 +103,7 @@ def test_one_class_gives_no_model_and_empty_reports(spark):
 
 
 def test_stopped_step_is_done_again_and_finished_step_is_skipped(spark, tmp_path):
-    half = tmp_path / "numbers" / store.new_version()
+    half = tmp_path / "data" / "numbers" / store.new_stamp()
     half.mkdir(parents=True)
     (half / "part-0.parquet").write_bytes(b"cut off")  # made up: what a stopped write leaves behind
     for status in ("done", "skipped"):

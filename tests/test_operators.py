@@ -76,7 +76,7 @@ def test_exact_percentiles_match_interpolation(spark):
     vals = [float(v) for v in rng.integers(0, 50, 1001)] + [None, None]
     groups = ["a" if i % 3 else None for i in range(len(vals))]
     df = spark.createDataFrame(list(zip(groups, vals)), "g string, v double")
-    got = {r.g: r for r in quantiles.exact_percentiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5}, buckets=8).collect()}
+    got = {r.g: r for r in quantiles.exact_percentiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5}, steps=1).collect()}
     for g in ("a", None):
         xs = np.array([v for gg, v in zip(groups, vals) if gg == g and v is not None])
         assert got[g].q1 == pytest.approx(np.quantile(xs, 0.25))
@@ -86,7 +86,7 @@ def test_exact_percentiles_match_interpolation(spark):
 
 def test_average_ranks_ties(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (2.0,), (3.0,)], "x double")
-    ranks = {r.x: r.rank for r in quantiles.average_ranks(df, [], "x", buckets=2).collect()}
+    ranks = {r.x: r.rank for r in quantiles.average_ranks(df, [], "x", steps=1).collect()}
     assert ranks == {1.0: 1.0, 2.0: 2.5, 3.0: 4.0}
 
 

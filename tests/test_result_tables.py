@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 
 from liqscope.plans import queries, reference_sql
-from liqscope.sources import store
 from tests.compare import compare
 
 TABLES = {
@@ -19,7 +18,7 @@ TABLES = {
 def test_written_table_is_replaced_on_rerun(spark, sf0001, tmp_path, query):
     for _ in range(2):
         returned = getattr(queries, query)(spark, sf0001, str(tmp_path))
-    held = store.read_published(spark, str(tmp_path), TABLES[query])
+    held = spark.read.parquet(str(tmp_path / TABLES[query]))
     assert held.columns == returned.columns and held.count() == returned.count()
     assert not compare(held, sf0001, reference_sql.all_queries()[query])
 

@@ -9,19 +9,48 @@ from liqscope.functions import smoothing
 from liqscope.operators.smoothing import smoothing_forecast
 
 
-def test_noiseless_series_is_recovered():
+def plain_errors(y, alpha, beta, gamma, state, m):
+    """One-step errors by the recursion itself, value by value, and the state after the last."""
+    level, trend, season = state[0], state[1], list(state[2:])
+    errors = []
+    for v in y:
+        e = v - level - trend - (season[-1] if m else 0)
+        level, trend = level + trend + alpha * e, trend + alpha * beta * e
+        if m:
+            season = [season[-1] + gamma * e, *season[:-1]]
+        errors.append(e)
+    return np.array(errors), np.array([level, trend, *season])
+
+
+@pytest.mark.parametrize("m", [0, 7])
+def test_error_matrix_equals_the_recursion_from_its_best_start(m):
+    rng = np.random.default_rng(m)
+    y, params = rng.normal(size=40).cumsum(), (0.4, 0.2, 0.3 if m else 0.0)
+    errors, states = smoothing._maps([params], 40, m)
+    size = 2 + m
+    zero = plain_errors(y, *params, np.zeros(size), m)[0]
+    design = np.stack([zero - plain_errors(y, *params, np.eye(size)[i], m)[0] for i in range(size)], axis=1)
+    start = np.linalg.lstsq(design, zero, rcond=None)[0]
+    want, last = plain_errors(y, *params, start, m)
+    assert errors[0] @ y == pytest.approx(want, abs=1e-8)
+    # A constant can move between level and season, so states are compared by what they predict.
+    ahead = lambda state: smoothing.Fits(m, None, None, state[None]).forecast(14)[0]
+    assert ahead(states[0] @ y) == pytest.approx(ahead(last), abs=1e-7)
+
+
+def test_noiseless_series_are_recovered_together():
     i = np.arange(84)
-    y = 50 + 1.5 * i + 8 * np.sin(2 * np.pi * i / 7)
-    model = smoothing.fit(y, 7)
+    rows = np.stack([50 + 1.5 * i + 8 * np.sin(2 * np.pi * i / 7), 9 - 0.5 * i + (i % 7 == 3), np.full(84, np.nan)])
+    fits = smoothing.fit(rows, 7)
     future = np.arange(84, 98)
-    expected = 50 + 1.5 * future + 8 * np.sin(2 * np.pi * future / 7)
-    assert model["residual_std"] < 1e-8
-    assert np.max(np.abs(smoothing.forecast(model, 14) - expected)) < 1e-6
+    want = np.stack([50 + 1.5 * future + 8 * np.sin(2 * np.pi * future / 7), 9 - 0.5 * future + (future % 7 == 3)])
+    assert fits.residual_std[:2].max() < 1e-8 and np.isnan(fits.residual_std[2])
+    assert np.abs(fits.forecast(14)[:2] - want).max() < 1e-6
 
 
 def test_short_series_falls_back_to_line():
-    pred, r, method, _ = smoothing.auto_forecast([1.0, 2.0, 3.0], 3)
-    assert method == "linear_trend" and pred.tolist() == pytest.approx([4.0, 5.0, 6.0])
+    path, _, used, _ = smoothing.best_forecasts(np.array([[1.0, 2.0, 3.0]]), 3, (7, 0), True)
+    assert used.tolist() == [-1] and path[0].tolist() == pytest.approx([4.0, 5.0, 6.0])
 
 
 def test_per_key_forecast_in_spark(spark):

@@ -93,5 +93,4 @@ def test_feed_without_overdraft_gives_an_empty_alert_table(spark, tmp_path):
 def test_csv_export_is_replaced_on_rerun(spark, tmp_path):
     for n in (3, 2):
         store.export_csv(spark, {"t": spark.range(n)}, str(tmp_path))
-    newest = store.latest_version(spark, str(tmp_path / "t"))
-    assert store.read_csv_table(spark, newest, "id long").count() == 2
+    assert store.read_csv_table(spark, str(tmp_path / "t"), "id long").count() == 2

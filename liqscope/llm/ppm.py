@@ -5,8 +5,12 @@ known context; a byte that did not follow there costs an escape and is looked up
 where the bytes of the longer context no longer count (symbol exclusion). The sum of the logarithms is
 the probability of the whole text with its end.
 
-Contexts are at most `ORDER` bytes long. All of them stay in the model, as a table. The commonest ones go
-to every task as a trie of at most `NODES` entries; bytes behind other contexts are looked up by joins.
+Contexts are at most `ORDER` bytes long, and the model keeps all of them, so it grows with the corpus. It is
+never in one place. The texts are dealt into blocks of a fixed size. Each block asks once for every distinct
+context and byte that occur in it, and for every word, together with how often its training texts have them.
+The questions go to buckets by the last `SHARED` bytes of the context. A bucket thus holds all there is to know
+about its longer contexts; shorter ones are few enough for every task. The answers go back to the blocks, where
+the documents add them up.
 """
 
 from __future__ import annotations
@@ -16,19 +20,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liqscope.llm import texts
-from liqscope.llm.storage import stash
 
 ORDER = 6
-#: Entries of the commonest contexts that go to every task; all others are joined.
-NODES = 3_000_000
-#: Counts of this many of the commonest words go to every task; all others are joined.
-COMMON_WORDS = 65_536
+#: Bytes of context that decide the bucket. What follows shorter contexts, at most 2**24 entries, goes to every task.
+SHARED = 3
+#: Bytes of text in a block. Larger blocks ask less often for the same context and need more memory.
+BLOCK = 1 << 26
+#: Most buckets that the questions are dealt to.
+BUCKETS = 8192
 #: A byte that UTF-8 never uses: it stands before a text's first byte and for the end of the text.
 END = 0xFF
 
@@ -56,6 +60,15 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[at], np.diff(np.append(at, len(keys)))
 
 
+def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of several tallies in order, and their counts added up."""
+    keys, n = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    by = np.argsort(keys, kind="stable")
+    keys, n = keys[by], n[by]
+    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys[at], np.add.reduceat(n, at) if len(at) else n
+
+
 def _find(held: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Places of `wanted` in the sorted `held`, or -1."""
     if not len(held):
@@ -126,197 +139,139 @@ class Trie:
         out[left] -= np.log10(max(1, self.unseen))
         return out
 
-    def holds(self, keys: np.ndarray, size: int) -> np.ndarray:
-        """Whether the `size` bytes before the last byte of each key are a context of this trie."""
-        return _find(self.levels[size].contexts, (keys & np.uint64((1 << 8 * (size + 1)) - 1)) >> np.uint64(8)) >= 0
-
-    def behind(self, keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and counts of all entries behind the contexts of `size` bytes that occur in `keys`."""
-        level = self.levels[size]
-        first = np.unique(keys & np.uint64((1 << 8 * (size + 1)) - 256))
-        start = np.searchsorted(level.keys, first)
-        many = np.searchsorted(level.keys, first | np.uint64(255), "right") - start
-        at = np.arange(many.sum()) + np.repeat(start - np.cumsum(many) + many, many)
-        return level.keys[at], level.count[at]
-
-
-def gram_counts(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
-    """(gram, n): occurrences of every byte behind its longest context over all texts in lower case."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in texts.blocks(batch.column(0)):
-                keys, n = tally(grams(texts.LOWER[data], offsets, order)[0])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["gram", "n"])
-
-    return docs.select(text_col).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def context_counts(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
-    """(size, context, n, after): every context of 0 to `order` bytes with the grams and counts of what followed."""
-    levels = [stash(gram_counts(docs, text_col, order))]
-    for size in range(order, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        levels.insert(0, stash(levels[0].groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))))
-    entries = levels[0].select(F.lit(0).alias("size"), "gram", "n")
-    for size, level in enumerate(levels[1:], 1):
-        entries = entries.union(level.select(F.lit(size), "gram", "n"))
-    return stash(entries.groupBy("size", F.shiftrightunsigned("gram", 8).alias("context")).agg(
-        F.sum("n").alias("n"), F.collect_list(F.struct("gram", "n")).alias("after")))
-
-
-def common_contexts(contexts: DataFrame, order: int = ORDER, nodes: int = NODES) -> tuple[Trie, DataFrame]:
-    """The trie of the commonest contexts, whose entries `nodes` can hold, and the table of all others.
-
-    A context is at least as common as any longer one that ends with it, so the trie has all that its
-    contexts escape to.
-    """
-    rank = F.floor(8 * F.log2("n"))  # a few hundred values at most
-    sizes = contexts.groupBy(rank.alias("rank")).agg(F.sum(F.size("after")).alias("entries")).collect()
-    least, held = 1 << 10, 0
-    for row in sorted(sizes, reverse=True):
-        held += row.entries
-        if held > nodes:
-            break
-        least = row["rank"]
-    common = (rank >= least) | (F.col("size") == 0)
-    counts = []
-    for size in range(order + 1):
-        rows = contexts.where(common & (F.col("size") == size)).select(F.explode("after").alias("e")).select("e.*").toArrow()
-        keys, n = (rows.column(c).to_numpy() for c in ("gram", "n"))
-        by = np.argsort(keys.view(np.uint64))
-        counts.append((keys.view(np.uint64)[by], n[by]))
-    return Trie(counts), contexts.where(~common)
-
-
-def gram_scores(grams: DataFrame, rare: DataFrame, trie: Broadcast, order: int = ORDER) -> DataFrame:
-    """(gram, value): log10 of the probability of each distinct gram, from the `rare` contexts and the trie."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
-            for size in range(order, -1, -1):
-                # The longest context is always asked for, so that every gram has a row.
-                keys = keys[~trie.value.holds(keys, size)] if size < order else keys
-                context = (keys & np.uint64((1 << 8 * (size + 1)) - 1)) >> np.uint64(8)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size, np.int32)),
-                                                  pa.array(context.view(np.int64))], ["gram", "size", "context"])
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
-            found = batch.column(1).flatten()
-            after = found.field("after")
-            size = np.repeat(found.field("size").to_numpy(), pc.list_value_length(after).to_numpy())
-            entries = after.flatten()
-            own, n = entries.field("gram").to_numpy().view(np.uint64), entries.field("n").to_numpy()
-            counts = []
-            for level in range(order + 1):
-                common, times = trie.value.behind(keys, level)
-                both, at = np.unique(np.concatenate([own[size == level], common]), return_index=True)
-                counts.append((both, np.concatenate([n[size == level], times])[at]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(Trie(counts).log_probability(keys))], ["gram", "value"])
-
-    asked = grams.select("gram").distinct().mapInArrow(ask, "gram long, size int, context long")
-    known = F.when(F.col("after").isNotNull(), F.struct("size", "after"))
-    return (asked.join(rare.select("size", "context", "after"), ["size", "context"], "left")
-            .groupBy("gram").agg(F.collect_list(known).alias("found")).mapInArrow(answer, "gram long, value double"))
-
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block, and the number of words before each text."""
     starts, ends, first = texts.word_spans(data, offsets)
-    return texts.span_hashes(data, starts, ends).view(np.int64), first
+    return texts.span_hashes(data, starts, ends), first
 
 
-def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(word, n): occurrences of each word, by hash, over all texts in lower case."""
+def short_contexts(docs: DataFrame, text_col: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte behind its last `size` bytes over all texts, as sorted keys with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list = []
         for batch in batches:
             for _, _, data, offsets in texts.blocks(batch.column(0)):
-                words, n = tally(word_hashes(texts.LOWER[data], offsets)[0].copy())
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
-
-    return docs.select(text_col).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
-          nodes: int = NODES) -> DataFrame:
-    """Score every document of `docs` by the model of the texts of `training`, next to a word model.
-
-    Columns: id, n_tokens (words and one end), n_known (tokens that occur in `training`), train_tokens,
+                held = [merge([*held, tally(grams(texts.LOWER[data], offsets, size)[0])])]
+        for keys, n in held:
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+    found = docs.select(text_col).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram").toArrow()
+    return found.column("gram").to_numpy().view(np.uint64), found.column("n").to_numpy()
+
+
+def _lists(keys: np.ndarray, *columns: np.ndarray, bucket: np.ndarray, buckets: int) -> list[pa.Array]:
+    """The keys and the columns beside them as one list for each bucket."""
+    by = np.argsort(bucket, kind="stable")
+    places = pa.array(np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))]), pa.int32())
+    return [pa.ListArray.from_arrays(places, pa.array(c[by])) for c in (keys.view(np.int64), *columns)]
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    """All values of a column of lists, end to end."""
+    chunks = [c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks]
+    return np.concatenate(chunks) if chunks else np.zeros(0, np.int64)
+
+
+def _questions(docs: pa.Table, order: int, buckets: int) -> pa.Table:
+    """What a block of documents asks of each bucket: distinct grams and words with their counts in training texts."""
+    found: dict[str, list] = {"gram": [], "word": []}
+    for learn in (True, False):
+        own = docs.filter(pa.compute.equal(docs.column("learn"), learn)).column("text").combine_chunks()
+        for column in own.chunks if isinstance(own, pa.ChunkedArray) else [own]:
+            for _, _, data, offsets in texts.blocks(column):
+                data = texts.LOWER[data]
+                for kind, keys in (("gram", grams(data, offsets, order)[0]), ("word", word_hashes(data, offsets)[0].copy())):
+                    keys, n = tally(keys)
+                    found[kind].append((keys, n * learn))
+    (grams_, n), (words, m) = merge(found["gram"]), merge(found["word"])
+    suffix = (grams_ >> np.uint64(8)) & np.uint64((1 << 8 * SHARED) - 1)
+    columns = (_lists(grams_, n, bucket=(texts.mix(suffix) % np.uint64(buckets)).astype(np.int32), buckets=buckets)
+               + _lists(words, m, bucket=(words % np.uint64(buckets)).astype(np.int32), buckets=buckets))
+    block = np.full(buckets, docs.column("block")[0].as_py())
+    return pa.Table.from_arrays([pa.array(block), pa.array(np.arange(buckets)), *columns], ["block", "bucket", "grams", "n", "words", "m"])
+
+
+def _answers(asked: pa.Table, short: tuple[np.ndarray, np.ndarray], order: int) -> pa.Table:
+    """Log probabilities of all grams and counts of all words that were asked of one bucket."""
+    keys, n = merge([(_flat(asked, "grams").view(np.uint64), _flat(asked, "n"))])
+    levels = [(keys[n > 0], n[n > 0])]
+    for size in range(order, SHARED, -1):
+        levels.insert(0, merge([(levels[0][0] & np.uint64((1 << 8 * size) - 1), levels[0][1])]))
+    least = min(SHARED - 1, order)
+    levels = levels if order >= SHARED else []
+    for size in range(least, -1, -1):
+        levels.insert(0, merge([(short[0] & np.uint64((1 << 8 * (size + 1)) - 1), short[1])]))
+    logs = Trie(levels).log_probability(keys).astype(np.float32)
+    words, m = merge([(_flat(asked, "words").view(np.uint64), _flat(asked, "m"))])
+    same = lambda name, held, values: pa.chunked_array([
+        pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), pa.compute.cumulative_sum(pa.compute.list_value_length(c))]),
+                                 pa.array(values[np.searchsorted(held, c.flatten().to_numpy().view(np.uint64))]))
+        for c in asked.column(name).chunks])
+    count = len(asked)
+    return pa.Table.from_arrays(
+        [asked.column("block"), asked.column("grams"), same("grams", keys, logs), asked.column("words"), same("words", words, m),
+         pa.array(np.full(count, (m > 0).sum())), pa.array(np.full(count, m.sum()))],
+        ["block", "grams", "logs", "words", "m", "distinct", "tokens"])
+
+
+def _scores(docs: pa.Table, answers: pa.Table, ends: int, order: int) -> pa.Table:
+    """Add up the answers to a block for each of its documents."""
+    keys, words = _flat(answers, "grams").view(np.uint64), _flat(answers, "words").view(np.uint64)
+    by, by_word = np.argsort(keys), np.argsort(words)
+    keys, logs = keys[by], _flat(answers, "logs")[by].astype(float)
+    words, m = words[by_word], _flat(answers, "m")[by_word]
+    total = int(pa.compute.sum(answers.column("tokens")).as_py()) + ends
+    floor = np.log10(total + int(pa.compute.sum(answers.column("distinct")).as_py()) + (ends > 0) + 1)
+    found = []
+    for batch in docs.to_batches():
+        for start, stop, data, offsets in texts.blocks(batch.column("text"), max_rows=256):
+            data, many = texts.LOWER[data], stop - start
+            grams_, row = grams(data, offsets, order)
+            pairs, n = tally((grams_ << np.uint64(8)) | row.astype(np.uint64))
+            score = np.bincount((pairs & np.uint64(255)).astype(np.int64), logs[np.searchsorted(keys, pairs >> np.uint64(8))] * n, many)
+            hashes, first = word_hashes(data, offsets)
+            row, seen = np.repeat(np.arange(many), np.diff(first)), m[np.searchsorted(words, hashes)]
+            tokens = np.diff(first) + 1
+            base = np.bincount(row, np.log10(seen + 1.0), many) + np.log10(ends + 1.0) - tokens * floor
+            found.append(pa.Table.from_arrays(
+                [batch.column("id").slice(start, many), pa.array(tokens), pa.array(np.bincount(row, seen > 0, many).astype(int) + (ends > 0)),
+                 pa.array(np.full(many, total)), pa.array(base), pa.array(score)],
+                ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+    return pa.concat_tables(found)
+
+
+def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
+          block: int = BLOCK) -> DataFrame:
+    """Score every document by the model of those for which `learn` holds, next to a word model.
+
+    Columns: id, n_tokens (words and one end), n_known (tokens that occur in training texts), train_tokens,
     base_score (log10 probability under smoothed word counts), score (log10 probability by matching). A
-    null text counts as empty; rows that repeat an id are added up. Without training texts all bytes and
-    all words are equally likely.
+    null text counts as empty, and every row has its own result, also if its id is null or repeated. Without
+    training texts all bytes and all words are equally likely.
     """
-    context = docs.sparkSession.sparkContext
-    common_trie, rare_contexts = common_contexts(context_counts(training, text_col, order), order, nodes)
-    trie = context.broadcast(common_trie)
-    words = stash(word_counts(training, text_col))
-    ends = training.count()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, distinct = total + ends, distinct + (ends > 0)
-    floor = float(np.log10(total + distinct + 1))
-    common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    hashes, counts = (common.column(c).to_numpy() for c in ("word", "n"))
-    known = context.broadcast((np.sort(hashes), counts[np.argsort(hashes)]))
-    names = ["id", "gram", "word", "times", "n_tokens", "n_known", "base", "score"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, n_often = known.value
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for start, stop, data, offsets in texts.blocks(batch.column(1), max_rows=256):
-                data, own, many = texts.LOWER[data], ids[start:stop], stop - start
-                keys, row = grams(data, offsets, order)
-                pairs, n = tally((keys << np.uint64(8)) | row.astype(np.uint64))
-                symbols, row = pairs >> np.uint64(8), (pairs & np.uint64(255)).astype(np.int64)
-                new = np.concatenate([[True], symbols[1:] != symbols[:-1]])
-                held = trie.value.holds(symbols[new], order)
-                logs = np.zeros(len(held))
-                logs[held] = trie.value.log_probability(symbols[new][held])
-                found = np.bincount(row, logs[np.cumsum(new) - 1] * n, many)
-                ask = ~held[np.cumsum(new) - 1]
-                none = np.zeros(ask.sum(), np.int64)
-                yield _batch(own[row[ask]], symbols[ask].view(np.int64), none, n[ask], none, none, none * 0.0, none * 0.0)
-
-                words_, first = word_hashes(data, offsets)
-                row = np.repeat(np.arange(many), np.diff(first))
-                at = _find(often, words_)
-                easy, rare = at >= 0, at < 0
-                base = np.bincount(row[easy], np.log10(n_often[at[easy]] + 1.0) - floor, many) + np.log10(ends + 1.0) - floor
-                yield _batch(own, None, own, np.zeros(many, np.int64), np.diff(first) + 1,
-                             np.bincount(row[easy], minlength=many) + (ends > 0), base, found)
-                left = np.lexsort((words_[rare], row[rare]))
-                word, row = words_[rare][left], row[rare][left]
-                at = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (row[1:] != row[:-1])])) if len(word) else row
-                none = np.zeros(len(at), np.int64)
-                yield _batch(own[row[at]], None, word[at], np.diff(np.append(at, len(word))), none, none, none * 0.0, none * 0.0)
-
-    def _batch(ids: np.ndarray, gram: np.ndarray | None, *columns: np.ndarray) -> pa.RecordBatch:
-        grams_ = pa.nulls(len(ids), pa.int64()) if gram is None else pa.array(gram)
-        return pa.RecordBatch.from_arrays([pa.array(ids), grams_, *map(pa.array, columns)], names)
-
-    # A document's own row joins under its id and no occurrence, so that no key is shared by all documents.
-    parts = stash(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
-        run, "id long, gram long, word long, times long, n_tokens long, n_known long, base double, score double"))
-    seen = F.coalesce("n", F.lit(0))
-    by_word = parts.where("gram is null").join(words, "word", "left").select(
-        "id", "n_tokens", (F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        (F.col("base") + F.col("times") * (F.log10(seen + F.lit(1.0)) - F.lit(floor))).alias("base"), "score")
-    grams_ = parts.where("gram is not null").select("id", "gram", "times")
-    by_gram = grams_.join(gram_scores(grams_, rare_contexts, trie, order), "gram").select(
-        "id", F.lit(0), F.lit(0), F.lit(0.0), F.col("times") * F.col("value"))
-    return by_word.union(by_gram).groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
+                       F.coalesce(learn, F.lit(False)).alias("learn"))
+    size, ends = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("learn")).first()
+    blocks = 1 + size // block
+    buckets = min(blocks, BUCKETS)
+    short = docs.sparkSession.sparkContext.broadcast(short_contexts(rows.where("learn"), "text", min(SHARED - 1, order)))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    asked = dealt.groupBy("block").applyInArrow(
+        lambda t: _questions(t, order, buckets), "block long, bucket long, grams array<long>, n array<long>, words array<long>, m array<long>")
+    answers = asked.groupBy("bucket").applyInArrow(
+        lambda t: _answers(t, short.value, order),
+        "block long, grams array<long>, logs array<float>, words array<long>, m array<long>, distinct long, tokens long")
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda own, found: _scores(own, found, ends, order),
+        "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by a model of six sevenths of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 7 == 2
-    found = score(docs, docs.where(~held_out("doc_id")))
+    found = score(docs, ~held_out("doc_id"))
     return found.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score")

@@ -30,7 +30,7 @@ ORDER = 6
 #: Bytes of context that decide the bucket. What follows shorter contexts, at most 2**24 entries, goes to every task.
 SHARED = 3
 #: Bytes of text in a block. Larger blocks ask less often for the same context and need more memory.
-BLOCK = 1 << 26
+BLOCK = 3 << 24
 #: Most buckets that the questions are dealt to.
 BUCKETS = 8192
 #: A byte that UTF-8 never uses: it stands before a text's first byte and for the end of the text.
@@ -66,7 +66,7 @@ def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     by = np.argsort(keys, kind="stable")
     keys, n = keys[by], n[by]
     at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[at], np.add.reduceat(n, at) if len(at) else n
+    return keys[at], np.add.reduceat(n, at, dtype=n.dtype) if len(at) else n
 
 
 def _find(held: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -177,14 +177,16 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 def _questions(docs: pa.Table, order: int, buckets: int) -> pa.Table:
     """What a block of documents asks of each bucket: distinct grams and words with their counts in training texts."""
     found: dict[str, list] = {"gram": [], "word": []}
-    for learn in (True, False):
-        own = docs.filter(pa.compute.equal(docs.column("learn"), learn)).column("text").combine_chunks()
-        for column in own.chunks if isinstance(own, pa.ChunkedArray) else [own]:
-            for _, _, data, offsets in texts.blocks(column):
+    for batch in docs.to_batches():
+        for learn in (True, False):
+            own = batch.column("text").filter(pa.compute.equal(batch.column("learn"), learn))
+            for _, _, data, offsets in texts.blocks(own):
                 data = texts.LOWER[data]
                 for kind, keys in (("gram", grams(data, offsets, order)[0]), ("word", word_hashes(data, offsets)[0].copy())):
                     keys, n = tally(keys)
-                    found[kind].append((keys, n * learn))
+                    found[kind].append((keys, (n * learn).astype(np.int32)))
+                    if len(found[kind]) > 8:  # few tallies at a time, so that a block needs little more memory than its text
+                        found[kind] = [merge(found[kind])]
     (grams_, n), (words, m) = merge(found["gram"]), merge(found["word"])
     suffix = (grams_ >> np.uint64(8)) & np.uint64((1 << 8 * SHARED) - 1)
     columns = (_lists(grams_, n, bucket=(texts.mix(suffix) % np.uint64(buckets)).astype(np.int32), buckets=buckets)
@@ -195,7 +197,7 @@ def _questions(docs: pa.Table, order: int, buckets: int) -> pa.Table:
 
 def _answers(asked: pa.Table, short: tuple[np.ndarray, np.ndarray], order: int) -> pa.Table:
     """Log probabilities of all grams and counts of all words that were asked of one bucket."""
-    keys, n = merge([(_flat(asked, "grams").view(np.uint64), _flat(asked, "n"))])
+    keys, n = merge([(_flat(asked, "grams").view(np.uint64), _flat(asked, "n").astype(np.int64))])
     levels = [(keys[n > 0], n[n > 0])]
     for size in range(order, SHARED, -1):
         levels.insert(0, merge([(levels[0][0] & np.uint64((1 << 8 * size) - 1), levels[0][1])]))
@@ -204,7 +206,7 @@ def _answers(asked: pa.Table, short: tuple[np.ndarray, np.ndarray], order: int)
     for size in range(least, -1, -1):
         levels.insert(0, merge([(short[0] & np.uint64((1 << 8 * (size + 1)) - 1), short[1])]))
     logs = Trie(levels).log_probability(keys).astype(np.float32)
-    words, m = merge([(_flat(asked, "words").view(np.uint64), _flat(asked, "m"))])
+    words, m = merge([(_flat(asked, "words").view(np.uint64), _flat(asked, "m").astype(np.int64))])
     same = lambda name, held, values: pa.chunked_array([
         pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), pa.compute.cumulative_sum(pa.compute.list_value_length(c))]),
                                  pa.array(values[np.searchsorted(held, c.flatten().to_numpy().view(np.uint64))]))
@@ -259,7 +261,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     short = docs.sparkSession.sparkContext.broadcast(short_contexts(rows.where("learn"), "text", min(SHARED - 1, order)))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     asked = dealt.groupBy("block").applyInArrow(
-        lambda t: _questions(t, order, buckets), "block long, bucket long, grams array<long>, n array<long>, words array<long>, m array<long>")
+        lambda t: _questions(t, order, buckets), "block long, bucket long, grams array<long>, n array<int>, words array<long>, m array<int>")
     answers = asked.groupBy("bucket").applyInArrow(
         lambda t: _answers(t, short.value, order),
         "block long, grams array<long>, logs array<float>, words array<long>, m array<long>, distinct long, tokens long")

@@ -10,6 +10,7 @@ Tasks pack their own documents as they read them: nothing is shuffled, and a tas
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,48 +23,52 @@ from pyspark.sql import functions as F
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
-#: Space-separated chunks whose ids a Python worker keeps; the store is emptied when it is full.
-REMEMBERED = 400_000
 
 Piece = tuple[int, int, int, bytes]  # document id, start, tokens of the document, ids as little-endian uint32
 
 
+#: How byte-level BPE cuts a text before merging: contractions, words, numbers and signs, each with a space before it.
+CUT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_signs() -> dict[str, int]:
+    """The printable signs that stand for bytes in a byte-level vocabulary: themselves, or U+0100 and on in order."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    other = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+
+
 class Encoder:
-    """Token ids of whole texts, remembering the ids of chunks that come again.
+    """Token ids of whole texts under a byte-level BPE vocabulary in the format of `tokenizers`.
 
-    Byte-level BPE starts a new chunk at every space that stands next to anything but white space, so
-    text cut there gives the same ids. Texts with longer runs of white space, or with the string of a
-    special token, are encoded in one piece.
+    The merges run in `tiktoken`, which needs a fraction of the time for the same ids. It knows tokens by the
+    order in which they were merged, so `ids` gives the vocabulary's own numbers.
     """
 
     def __init__(self, path: str) -> None:
-        import re
-
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s (?:\s|$)", *map(re.escape, special)]))
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [None if self.whole.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None
-               for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({c for chunks in cut if chunks for c in chunks}.difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        rest = iter(self._encode([t for t, chunks in zip(texts, cut) if chunks is None]))
-        return [next(rest) if chunks is None else b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        held = json.loads(self.tokenizer.to_str())
+        cut, model = held["pre_tokenizer"], held["model"]
+        if held["normalizer"] or model["type"] != "BPE" or cut["type"] != "ByteLevel" or not cut["use_regex"] or cut["add_prefix_space"]:
+            raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
+        signs = _byte_signs()
+        token = lambda text: bytes(map(signs.__getitem__, text))
+        merged = [a + b for a, b in (m.split(" ") if isinstance(m, str) else m for m in model["merges"])]
+        order = list(dict.fromkeys([*signs, *merged]))
+        special = {t["content"]: len(order) + i for i, t in enumerate(held["added_tokens"])}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=CUT, mergeable_ranks={token(t): i for i, t in enumerate(order)},
+                                      special_tokens=special)
+        self.ids = np.array([*(model["vocab"][t] for t in order), *(t["id"] for t in held["added_tokens"])], "<u4")
+
+    def __call__(self, text: str) -> bytes:
+        return self.ids[self.fast.encode_to_numpy(text, allowed_special="all")].tobytes()
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)
 
 
@@ -178,12 +183,9 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
         batch_of = lambda: pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 5 + [pa.binary()])], names)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), encode(texts)):
-                    ids += end
-                    out.extend(rows(packer.add((doc, 0, len(ids) // 4, ids)), number))
+            for doc, text in zip(*batch.columns):
+                ids = encode(text.as_py() or "") + end
+                out.extend(rows(packer.add((doc.as_py(), 0, len(ids) // 4, ids)), number))
                 if len(out) >= 1024:
                     yield batch_of()
                     out = []

@@ -21,11 +21,17 @@ def odd_texts():
     return ["", None, " ", "a ", " a", "x" * 9000] + ["".join(rng.choices(signs, k=rng.randint(1, 30))) for _ in range(2000)]
 
 
-def test_remembered_chunks_give_the_same_ids(vocabulary):
+def test_ids_equal_the_plain_tokenizer(vocabulary):
     encode = packing.encoder(vocabulary)
-    texts = [t or "" for t in odd_texts()]
-    plain = [np.array(encode.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert encode(texts) == plain
+    for text in odd_texts():
+        assert encode(text or "") == np.array(encode.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+
+
+@pytest.mark.parametrize("sign", ["x", " ", "\n", "é", "-", "7", "a b"])
+def test_very_long_runs_are_encoded(vocabulary, sign):
+    encode = packing.encoder(vocabulary)
+    text = sign * 300_000
+    assert encode(text) == np.array(encode.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_every_id_lies_in_one_piece_without_padding(spark, vocabulary):
@@ -43,7 +49,7 @@ def test_every_id_lies_in_one_piece_without_padding(spark, vocabulary):
         for start, ids in sorted(pieces[i]):
             assert start == at
             at += len(ids) // 4
-        assert b"".join(ids for _, ids in sorted(pieces[i])) == encode([text or ""])[0] + end
+        assert b"".join(ids for _, ids in sorted(pieces[i])) == encode(text or "") + end
     for parts in windows.values():
         fill = 0
         for offset, length in sorted(parts):

@@ -4,8 +4,9 @@ A random rotation turns every unit vector into signs, stored with the factor tha
 product of signs and another vector an unbiased estimate of the cosine. The estimate's confidence bound
 decides which pairs are computed exactly; all other pairs are ruled out by their codes.
 
-Pairs meet in tables keyed by some sign bits of further rotations. The number of tables is chosen so
-that a pair just at the threshold is missed with a probability of `MISS`, and closer pairs far more rarely.
+Pairs meet in tables keyed by some sign bits of further rotations. The number of tables grows with that of the
+vectors, so that a pair just at the threshold is missed with a probability of `MISS` divided by their number,
+and closer pairs far more rarely: even if every vector had dozens of such partners, no lost link is expected.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from liqscope.llm.buckets import by_cell, cells, merge_labels
 from liqscope.llm.components import connected_components
 from liqscope.llm.storage import stash
 
-MISS = 1e-4
+MISS = 0.01
 #: Vectors that a bucket holds on average when they are unrelated.
 BUCKET = 256
 CHUNK = 1024
@@ -66,7 +67,7 @@ def plan_tables(count: int, threshold: float) -> tuple[int, int]:
     """Bits per key and number of tables for `count` vectors."""
     bits = max(1, math.ceil(math.log2(max(2, count / BUCKET))))
     same = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISS) / math.log1p(-same))
+    return bits, math.ceil(math.log(MISS / max(1, count)) / math.log1p(-same))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -87,7 +88,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     of different lengths do not link. Equal vectors are compared once and count with their number.
     """
     value = F.col("vector")
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"  # half the bytes to move
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"))
     sound = F.coalesce(F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists(value, lambda x: x != 0), F.lit(False))
     distinct = stash(rows.where(sound).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
@@ -144,7 +146,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         yield pa.RecordBatch.from_arrays(
             [pa.array(node[some]), pa.array(node[labels[some]]), pa.array(links[some])], ["a", "b", "links"])
 
-    keyed = distinct.mapInArrow(to_tables, "bucket long, node long, copies long, vector array<double>, code binary, factor double")
+    keyed = distinct.mapInArrow(to_tables, f"bucket long, node long, copies long, vector {kind}, code binary, factor double")
     linked = stash(by_cell(cells(keyed, "bucket", "node", CHUNK), link, "a long, b long, links long", "node"))
     groups = connected_components(linked)
     counts = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -84,9 +84,9 @@ def repeat_rows(docs: DataFrame, copies: DataFrame, id_col: str = "doc_id") -> D
 
     Rows that repeat an id are all emitted as often as the id's largest count.
     """
-    some = copies.where("copies > 0").groupBy(F.col("id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(some, docs[id_col].eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*(docs[c] for c in docs.columns)))
+    some = copies.where("copies > 0").groupBy("id").agg(F.max("copies").alias("copies"))
+    row, copy = F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.explode(F.sequence(F.lit(1), some["copies"]))
+    return docs.join(some, docs[id_col].eqNullSafe(some["id"])).select(row, copy).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

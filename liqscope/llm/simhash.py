@@ -42,15 +42,22 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """Tells rows apart that differ in id or text, without carrying the text."""
+    return F.xxhash64(docs[id_col], docs[text_col])
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """(id, fingerprint long) of every document; a null text counts as empty."""
+    """(id, row, fingerprint) of every document, all long; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.array([fingerprint(t.as_py() or "", shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["id", "fingerprint"])
+            marks = np.array([fingerprint(t.as_py() or "", shingle) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marks.view(np.int64))],
+                                             ["id", "row", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(run, "id long, fingerprint long")
+    return docs.select(docs[id_col].cast("long").alias("id"), _row_key(docs, id_col, text_col).alias("row"), docs[text_col]).mapInArrow(
+        run, "id long, row long, fingerprint long")
 
 
 def block_keys(fingerprint_col: Column, distance: int) -> Column:
@@ -65,21 +72,16 @@ def block_keys(fingerprint_col: Column, distance: int) -> Column:
                      for i, m in enumerate(signed)))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
-                    distance: int = 3) -> DataFrame:
-    """(id, fingerprint long, component_id) of every document.
+def linked_fingerprints(marks: DataFrame, distance: int = 3) -> DataFrame:
+    """(node, component): every fingerprint that links with a smaller one, and the smallest it can reach.
 
-    `component_id` is the smallest id that can be reached over fingerprints differing in at most
-    `distance` bits; a document without links is its own component. Equal fingerprints are one node of
-    the graph, so copies cost nothing. Repeated ids keep their rows.
+    Each distinct fingerprint is one node of the graph, so copies cost nothing.
     """
-    marks = stash(fingerprints(docs, id_col, text_col, shingle))
-    nodes = marks.groupBy("fingerprint").agg(F.min("id").alias("node"))
-    keyed = nodes.withColumn("bucket", F.explode(block_keys(F.col("fingerprint"), distance)))
+    keyed = marks.select("fingerprint").distinct().withColumn("bucket", F.explode(block_keys(F.col("fingerprint"), distance)))
 
     def link(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        cell, mark, node = (table.column(c).to_numpy() for c in ("cell", "fingerprint", "node"))
-        mark, labels = mark.view(np.uint64), np.arange(len(cell))
+        cell, node = (table.column(c).to_numpy() for c in ("cell", "fingerprint"))
+        mark, labels = node.view(np.uint64), np.arange(len(cell))
         at, step = np.arange(len(cell)), 1
         while True:
             at = at[at + step < len(cell)]
@@ -93,10 +95,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         linked = np.flatnonzero(labels != np.arange(len(cell)))
         yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[labels[linked]])], ["a", "b"])
 
-    edges = by_cell(cells(keyed, "bucket", "node", CHUNK).select("cell", "fingerprint", "node"), link, "a long, b long")
-    groups = connected_components(edges)
-    named = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    edges = by_cell(cells(keyed, "bucket", "fingerprint", CHUNK).select("cell", "fingerprint"), link, "a long, b long")
+    return connected_components(edges)
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                    distance: int = 3) -> DataFrame:
+    """(id, fingerprint long, component_id) of every document.
+
+    `component_id` is the smallest id that can be reached over fingerprints differing in at most
+    `distance` bits; a document without links is its own component. Repeated ids keep their rows, and
+    different texts under one id do not link through it. The component of documents without any id is null.
+    """
+    marks = stash(fingerprints(docs, id_col, text_col, shingle))
+    groups = linked_fingerprints(marks, distance).withColumnRenamed("node", "fingerprint")
+    nodes = marks.groupBy("fingerprint").agg(F.min("id").alias("first")).join(groups, "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    named = nodes.join(nodes.groupBy("group").agg(F.min("first").alias("component_id")), "group")
     return marks.join(named, "fingerprint").select("id", "fingerprint", "component_id")
 
 
@@ -104,15 +119,22 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          distance: int = 3) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id, with all its columns.
 
-    Of rows that repeat the kept id one stays, the smallest by its columns in order. Rows without an id
-    cannot be told apart and all stay.
+    Texts meet the list of kept rows in one shuffle at every size: that list grows with the documents, so it
+    is never sent to all tasks. Different texts under one id are different documents. Of rows that repeat both
+    id and text one stays, the smallest by its columns in order; rows without an id give way to those with one.
     """
-    found = near_duplicates(docs.where(docs[id_col].isNotNull()), id_col, text_col, shingle, distance)
-    kept = stash(found.where("id = component_id").groupBy(F.col("id").alias("_kept")).agg(F.count("*").alias("_rows")))
-    chosen = lambda some: docs.join(kept.where(some), docs[id_col] == F.col("_kept"), "left_semi")
-    repeated = chosen("_rows > 1").groupBy(F.col(id_col).alias("_kept")).agg(
-        F.min(F.struct(*(docs[c] for c in docs.columns))).alias("_row")).select("_row.*")
-    return chosen("_rows = 1").union(repeated).union(docs.where(docs[id_col].isNull()))
+    marks = stash(fingerprints(docs, id_col, text_col, shingle))
+    groups = linked_fingerprints(marks, distance).withColumnRenamed("node", "fingerprint")
+    rows = marks.groupBy("fingerprint", "id", "row").agg(F.count("*").alias("copies")).join(groups, "fingerprint", "left")
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row", "copies")).alias("first")
+    kept = stash(rows.groupBy(F.coalesce("component", "fingerprint")).agg(first).select("first.row", "first.copies"))
+    key = _row_key(docs, id_col, text_col)
+    chosen = lambda some: docs.join(kept.where(some).hint("shuffle_hash"), key == kept["row"], "left_semi")
+    once = chosen("copies = 1")
+    if kept.where("copies > 1").isEmpty():
+        return once
+    again = chosen("copies > 1").groupBy(key).agg(F.min(F.struct(*(docs[c] for c in docs.columns))).alias("_kept"))
+    return once.union(again.select("_kept.*"))
 
 
 def near_duplicate_documents(spark, folder: str) -> DataFrame:

@@ -28,11 +28,14 @@ NAMED = 0.65
 #: Weight of the content against the presentation for one kind of children; more kinds shift it.
 CONTENT = 0.9
 
+#: Tasks that the pages of one site can be dealt to.
+SPREAD = 32
+
 #: Of what may stand in a page's head only the title has text of its own, so the head needs no end tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<title(?=[\s/>]).*?(?:</title\s*>|(?=</head\s*>|<body[\s>])|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<(script|style|template|noscript|svg|iframe|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements opened further down lie beside each other, so that unclosed tags cannot nest without end.
 DEEPEST = 200
@@ -217,7 +220,10 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["id", "url", "text"])
 
-    return (rows.join(low_branches(rows, least), "site", "left").select("id", "url", "html", "low")
+    # A site may hold much of the web's pages, so each site's branches go to several tasks.
+    low = low_branches(rows, least).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id", "url"), F.lit(SPREAD)).cast("int"))
+    return (dealt.join(low, ["site", "part"], "left").select("id", "url", "html", "low")
             .mapInArrow(run, f"id {dict(rows.dtypes)['id']}, url string, text string"))
 
 

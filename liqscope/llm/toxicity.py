@@ -53,7 +53,7 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the commonest samples end to end where there are too few to train on."""
     random.Random(0).shuffle(samples)
     try:
-        return zstandard.train_dictionary(size, samples[:200_000]).as_bytes()
+        return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
         return b"".join(w for w, _ in reversed(Counter(samples).most_common(size // FRAGMENT)))[-size:]
 
@@ -159,7 +159,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """Fit on at most `sample` labelled documents of each class, the same ones at every run."""
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("_id"), "toxic").distinct()
     chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("_id"), "_id").limit(sample) for y in (0, 1)]
-    texts = docs.join(chosen[0].union(chosen[1]), docs.doc_id == F.col("_id")).select("text", "toxic")
+    own = docs.select(docs["doc_id"].alias("_id"), docs["text"])
+    texts = own.join(chosen[0].union(chosen[1]), "_id").select("text", "toxic")
     rows = texts.where("text is not null").toPandas()
     return train(rows.text[rows.toxic == 1].tolist(), rows.text[rows.toxic == 0].tolist())
 

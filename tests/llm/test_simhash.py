@@ -51,7 +51,22 @@ def test_empty_table_and_repeated_rows(spark):
     odd = twice.withColumn("node", F.lit(1)).withColumn("id", F.lit("x"))
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(odd).collect()) == [0, 1]
     nameless = twice.withColumn("doc_id", F.lit(None).cast("long"))
-    assert simhash.drop_near_duplicates(nameless).count() == 3
+    assert {r.text for r in simhash.drop_near_duplicates(nameless).collect()} == {"a b c d", "e f g h"}
+    assert simhash.near_duplicates(nameless).where("component_id is null").count() == 3
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    rows = [(1, "a b c d", "en", "web", 7), (1, "e f g h", "en", "web", 7), (2, "a b c d", "en", "web", 7)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert sorted((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()) == [(1, "a b c d"), (1, "e f g h")]
+    assert [r.component_id for r in simhash.near_duplicates(docs).collect()] == [1, 1, 1]
+
+
+def test_registered_report_writes_fingerprints_in_hex(spark, tmp_path):
+    texts = ["a b c d", "", "Q r s t u v"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.fingerprint for r in simhash.near_duplicate_documents(spark, str(tmp_path)).collect()}
+    assert found == {i: f"{plain_fingerprint(t):016x}" for i, t in enumerate(texts)}
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

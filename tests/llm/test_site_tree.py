@@ -53,6 +53,20 @@ def test_a_head_may_lack_its_end_tag():
         assert site_tree.blocks(site_tree.parse(page)) == ["Text"]
 
 
+def test_custom_elements_and_stray_quotes_lose_no_text():
+    for page in ("<svg-icon name='x'></svg-icon><p>Whole text</p>", "<template-card><p>Whole text</p></template-card>",
+                 "<p title=it's>Whole text</p>", "<p title='a > b' lang = \"<\">Whole text</p>", "<svg/><p>Whole text</p></svg>"):
+        expected = [] if page.startswith("<svg/>") else ["Whole text"]
+        assert site_tree.blocks(site_tree.parse(page)) == expected
+    assert site_tree.blocks(site_tree.parse("<p>x</p>" + "<p a='b' " * 20000)) == ["x", " ".join(["<p a='b'"] * 20000)]
+
+
+def test_registered_report_counts_code_points(spark, tmp_path):
+    spark.createDataFrame([(1, "http://a.example", "<p>\u00e9t\u00e9 &#128512;", None), (2, None, None, None)], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    rows = {r.page_id: (r.text, r.n_chars) for r in site_tree.page_texts(spark, str(tmp_path)).collect()}
+    assert rows == {1: ("\u00e9t\u00e9 \U0001f600", 5), 2: ("", 0)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "x", "", None), (3, "http://a.example", "plain &lt;text&gt; \n here", None),
             (4, None, "<p>one<p>two</i></div><br>three<!-- no -->", None), (5, "http://b.example", "<div>" * 5000 + "deep", None)]

@@ -18,6 +18,7 @@ from liqscope.operators import anomalies as an
 from liqscope.operators import backtest as bt
 from liqscope.operators import briefs as br
 from liqscope.operators import cashflow as cf
+from liqscope.operators import completion
 from liqscope.operators import forecast as fc
 from liqscope.operators import ml
 from liqscope.operators import panel
@@ -107,9 +108,10 @@ def zscore_anomalies(spark: SparkSession, root: str, tables: str | None = None)
     return _table(_ws(spark, root).anomalies, "anomalies", root, tables)
 
 
-def ews_console(spark: SparkSession, root: str) -> DataFrame:
+def ews_console(spark: SparkSession, root: str, segments=()) -> DataFrame:
+    """The most severe alerts of the given segments; of all if none are named."""
     ws = _ws(spark, root)
-    return an.ews_console(ws.anomalies, ws.segment_dim)
+    return an.ews_console(rp.filter_segments(ws.anomalies, segments), ws.segment_dim)
 
 
 def critical_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -591,6 +593,14 @@ def score_with_saved(frame: DataFrame, model_dir: str) -> DataFrame:
     return frame.select("customer_id", "logistic_tier", "forest_tier", "cluster")
 
 
+def segment_completion(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Suggest missing segments; the share of right suggestions is written as table `segment_completion_accuracy`."""
+    ws = _ws(spark, root)
+    found, accuracy = completion.suggest_segments(ws.features, completion.transaction_habits(ws.txns, ws.params), ws.segment_dim)
+    _table(accuracy, "segment_completion_accuracy", root, tables)
+    return _table(found, "segment_completion", root, tables)
+
+
 # Briefs ------------------------------------------------------------------------------------
 
 def segment_briefs(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,8 @@ Plan, and why it holds at scale:
    is never shuffled; the running-balance window reuses that clustering.
 
 Unknown accounts fall out at the join in step 3, so no per-transaction join
-against the account master is needed to build the panel. The quarantine
-list, which must name each rejected record, uses a hot-key-split join.
+against the account master is needed to build the panel. Only the quarantine
+list, which must name each rejected record, has one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liqscope.functions.columns import normalize_segment
-from liqscope.operators.skew import split_hot_join
 from liqscope.params import DEFAULT, RiskParams
 
 RECORD_COLUMNS = ("txn_id", "customer_id", "ts", "booked_at", "amount_cents")
@@ -63,11 +62,14 @@ def account_master(accounts: DataFrame) -> DataFrame:
 
 
 def quarantine(txns: DataFrame, accounts: DataFrame, p: RiskParams = DEFAULT) -> DataFrame:
-    """Every kept record the panel rejects, with the first reason that applies."""
+    """Every kept record the panel rejects, with the first reason that applies.
+
+    Repeats are removed once. Spark's adaptive execution splits the records of a very busy account at the join.
+    """
     recs = latest_records(txns)
     known = accounts.select("customer_id").where(F.col("customer_id").isNotNull()) \
         .dropDuplicates(["customer_id"]).withColumn("_known", F.lit(True))
-    tagged = split_hot_join(recs, known, "customer_id", "left")
+    tagged = recs.join(known, "customer_id", "left")
     d = _value_date(F.col("ts"))
     reason = (F.when(F.col("customer_id").isNull(), "missing_customer")
               .when(F.col("ts").isNull(), "missing_ts")

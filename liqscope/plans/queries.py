@@ -191,6 +191,14 @@ def overdraft_episodes(spark: SparkSession, root: str) -> DataFrame:
     return cf.overdraft_episodes(ws.panel, ws.txns, ws.params)
 
 
+def payday_cashflow_forecast(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Forecast from the span's end and, to measure it, from one horizon earlier; its errors are written beside it."""
+    ws = _ws(spark, root)
+    made = _table(cf.payday_forecast(ws.panel, ws.txns, [ws.backtest_end, ws.params.span_end], ws.params), "payday_forecast", root, tables)
+    _table(cf.payday_forecast_accuracy(made), "payday_forecast_accuracy", root, tables)
+    return made.select("customer_id", "origin", "date", "balance_pred", "balance_lower", "balance_upper")
+
+
 def income_shock_stress(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, root)
     return cf.income_shock_stress(ws.panel, ws.income_shocks, ws.params)

@@ -36,3 +36,35 @@ def test_shock_hits_only_those_it_tips_over(spark):
                                    "shock_id long, scenario string, segment string, income_cut double, spend_rise double")
     rows = {r.shock_id: tuple(r)[3:] for r in cashflow.income_shock_stress(panel, shocks).collect()}
     assert rows == {1: (2, 1, 0, 5.0), 2: (2, 2, 1, 55.0), 3: (0, 0, 0, 0.0)}
+
+
+def test_pay_recurs_monthly_and_later_transactions_change_nothing(spark):
+    # A is paid 310 on 12 March and 11 April and spends 10 a day; nothing ever happens on B.
+    known = [(1, "A", 10, 310_00, "Payroll"), (2, "A", 40, 310_00, "payroll")] + [(100 + n, "A", n, -10_00, "atm") for n in range(60)]
+    later = [(3, "A", 62, 900_00, "payroll"), (4, "B", 61, -50_00, None)]
+    opened, origin = accounts(spark, {"A": 100_00, "B": 7_00}), day(59)
+
+    def made(rows):
+        feed = txns(spark, rows)
+        return cashflow.payday_forecast(daily_panel(feed, opened), feed, [origin, day(89)])
+
+    both = made(known + later)
+    first = {(r.customer_id, (r.date - origin).days): r for r in both.where(both.origin == origin).collect()}
+    assert both.count() == 2 * 2 * 30 and len(first) == 60
+    at_origin = 100 + 620 - 600
+    for ahead in range(1, 31):
+        row, date = first["A", ahead], origin + dt.timedelta(ahead)
+        due = 155 * ((date >= dt.date(2026, 5, 12)) + (date >= dt.date(2026, 5, 11)))
+        assert abs(row.balance_pred - (at_origin - 10 * ahead + due)) < 1e-6 and row.paid
+        assert row.balance_lower <= row.balance_pred <= row.balance_upper
+        assert first["B", ahead][3:6] == (7.0, 7.0, 7.0) and not first["B", ahead].paid
+    assert first["B", 1].balance == 7.0 and first["B", 2].balance == -43.0
+    forecast = lambda df: {tuple(r)[:6] for r in df.where(df.origin == origin).collect()}
+    assert forecast(made(known)) == forecast(both)
+
+    scored = cashflow.payday_forecast_accuracy(both).collect()
+    errors = lambda of: sum(abs(r.balance - of(r)) for (c, _), r in first.items() if c == "A")
+    inside = sum(r.balance_lower <= r.balance <= r.balance_upper for r in first.values())
+    assert [(r.origin, r.n) for r in scored] == [(origin, 60)]
+    assert abs(scored[0].error_ratio - errors(lambda r: r.balance_pred) / errors(lambda r: r.naive_balance)) < 1e-9
+    assert abs(scored[0].coverage_pct - 100 * inside / 60) < 1e-9

@@ -1,8 +1,9 @@
 """Toxic text found by compression distance.
 
 Two zstandard dictionaries are trained, one on fragments typical of toxic texts and one on ordinary
-words. A window of text that the toxic dictionary shortens more than the ordinary one speaks for
-toxicity; thresholds on the saved bytes are calibrated on labelled documents that neither dictionary saw.
+words that hold none of those fragments. A window of text that the toxic dictionary shortens more than
+the ordinary one speaks for toxicity; how many such words make a text toxic is calibrated on labelled
+documents that neither dictionary saw.
 """
 
 from __future__ import annotations
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 #: Labelled documents of each class, at most, from which the dictionaries and thresholds are fitted.
 SAMPLE = 2000
 FRAGMENT = 6
+#: Words are compressed in overlapping windows of this many bytes, so that a long ending cannot hide a toxic stem.
+WINDOW = 8
+#: Saved bytes from which a word counts, each with a weight of its own.
+LEVELS = np.arange(1, 6)
 #: zstandard looks for no match in the last bytes of its input; these keep the text clear of the end.
 TAIL = b"\n" * 12
 REMEMBERED = 500_000
 
 
-def windows(text: str) -> list[bytes]:
+def spaced_words(text: str) -> list[bytes]:
     """The words of a text in lower case, each with the spaces around it."""
     return [b" %b " % w for w in text.lower().encode().split()]
 
@@ -64,7 +69,7 @@ class Classifier:
 
     toxic: bytes
     ordinary: bytes
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(6))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(len(LEVELS) + 5))
     known: dict[bytes, int] = field(default_factory=dict, repr=False)
     compressors: list[zstandard.ZstdCompressor] = field(default_factory=list, repr=False)
 
@@ -82,27 +87,33 @@ class Classifier:
         held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(compression_params=settings, dict_data=held)
 
-    def gains(self, text: str) -> np.ndarray:
-        """Bytes that the toxic dictionary saves over the ordinary one, for each window of the text."""
-        words = windows(text)
-        if not self.toxic or not words:
-            return np.zeros(1)
+    def _gain(self, window: bytes) -> int:
+        if window not in self.known:
+            toxic, ordinary = self.compressors
+            self.known[window] = len(ordinary.compress(window + TAIL)) - len(toxic.compress(window + TAIL))
+        return self.known[window]
+
+    def gains(self, text: str) -> dict[bytes, int]:
+        """For each different word, the most bytes that the toxic dictionary saves over the ordinary one in a window."""
+        if not self.toxic:
+            return {}
+        words = set(spaced_words(text))
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if not self.compressors:
-                self.compressors = [self._compressor(self.toxic), self._compressor(self.ordinary)]
-            toxic, ordinary = self.compressors
-            self.known.update((w, len(ordinary.compress(w + TAIL)) - len(toxic.compress(w + TAIL))) for w in new)
-        return np.fromiter(map(self.known.__getitem__, words), float, len(words))
+        if not self.compressors:
+            self.compressors = [self._compressor(self.toxic), self._compressor(self.ordinary)]
+        step = WINDOW // 2
+        for w in [w for w in words if w not in self.known]:  # a word is its own window, or longer than any
+            self.known[w] = max(self._gain(w[i:i + WINDOW]) for i in range(0, max(1, len(w) - step), step))
+        return {w: self.known[w] for w in words}
 
     def features(self, text: str) -> np.ndarray:
-        """Constant, largest gain, windows with a clear and with a large gain, length, and share of clear ones."""
-        gains = self.gains(text)
-        clear = gains >= 3
-        return np.array([1.0, gains.max(), np.log1p(clear.sum()), np.log1p((gains >= 5).sum()), np.log1p(len(gains)),
-                         min(1.0, 20 * clear.mean())])
+        """Constant, largest gain, words that gain at each level, all words, and two shares of gaining words."""
+        gains = np.fromiter(self.gains(text).values(), float)
+        if not len(gains):
+            gains = np.zeros(1)
+        return np.array([1.0, gains.max(), *np.log1p((gains[:, None] >= LEVELS).sum(0)), np.log1p(len(gains)),
+                         min(1.0, 20 * (gains >= 3).mean()), min(1.0, 20 * (gains >= 2).mean())])
 
     def score(self, text: str) -> float:
         """Calibrated probability that the text is toxic."""
@@ -134,8 +145,8 @@ def train(toxic: list[str], ordinary: list[str], share: float = 0.01, ratio: flo
     random.Random(0).shuffle(toxic)
     random.Random(0).shuffle(ordinary)
     if not toxic or not ordinary:
-        return Classifier(b"", b"", np.array([30.0 if toxic else -30.0, 0, 0, 0, 0, 0]))
-    learn = lambda texts: [windows(t) for i, t in enumerate(texts) if i % 3 or len(texts) < 3]
+        return Classifier(b"", b"", np.eye(1, len(LEVELS) + 5)[0] * (30.0 if toxic else -30.0))
+    learn = lambda texts: [spaced_words(t) for i, t in enumerate(texts) if i % 3 or len(texts) < 3]
     running = learn(toxic)
     bad, good = list(map(set, running)), list(map(set, learn(ordinary)))
     in_bad = Counter(g for words in bad for g in _fragments(words))
@@ -148,7 +159,8 @@ def train(toxic: list[str], ordinary: list[str], share: float = 0.01, ratio: flo
                 after[g].add(before)
     typical = {g for g, words in after.items() if len(words) >= max(4, share * len(bad))}
     made = Classifier(_dictionary([r for words in bad for w in sorted(words) for r in _typical_runs(w, typical)], 4096),
-                      _dictionary([w for words in good for w in sorted(words) if in_good[w[:FRAGMENT]] > 2], 65536))
+                      _dictionary([w for words in good for w in sorted(words)
+                                   if in_good[w[:FRAGMENT]] > 2 and typical.isdisjoint(_fragments({w}))], 65536))
     held = [(t, y) for texts, y in ((toxic, 1), (ordinary, 0)) for i, t in enumerate(texts)
             if i % 3 == 0 or len(texts) < 3]
     made.weights = _fit_weights(np.array([made.features(t) for t, _ in held]), np.array([y for _, y in held]))

@@ -40,3 +40,20 @@ def test_missing_classes_and_empty_tables(spark):
     assert toxicity.drop_toxic(docs, none).count() == 2
     assert toxicity.drop_toxic(docs, spark.createDataFrame([(0, 1, 0)], LABELS)).count() == 2
     assert toxicity.drop_toxic(spark.createDataFrame([], DOCS), none).count() == 0
+
+
+def test_toxic_stem_under_ordinary_endings():
+    """Made-up language: clean texts have the stem once at most, toxic ones in several words, never the same twice."""
+    rng = random.Random(5)
+    syllables = [a + b for a in "bdfgklmnprstv" for b in ("ar", "en", "il", "os", "um")]
+    ending = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 4)))
+
+    def text(stems):
+        words = [ending() for _ in range(rng.randint(40, 150))] + ["zorgbl" + ending() for _ in range(stems)]
+        rng.shuffle(words)
+        return " ".join(words)
+
+    toxic, clean = [text(rng.randint(4, 9)) for _ in range(400)], [text(int(rng.random() < 0.1)) for _ in range(1200)]
+    found = toxicity.train(toxic[:300], clean[:900])
+    assert sum(found.score(t) >= 0.5 for t in toxic[300:]) >= 90
+    assert sum(found.score(t) >= 0.5 for t in clean[900:]) <= 6

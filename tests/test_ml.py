@@ -48,6 +48,27 @@ def test_silhouette_matches_numpy(spark):
         assert got[f"p{i}"] == pytest.approx((b - a) / max(a, b))
 
 
+def test_silhouette_compares_each_pair_of_rows_once(spark, monkeypatch):
+    """Several reports on one silhouette must not repeat the quadratic part."""
+    rows = spark.range(300).selectExpr("cast(id as string) id", "cast(id % 3 as string) lab", "cast(id * id % 101 as double) x")
+    calls = spark.sparkContext.accumulator(0)
+    plain = ml.distance_sums
+
+    def counted(a, b, in_a, in_b):
+        calls.add(len(a) * len(b))
+        return plain(a, b, in_a, in_b)
+
+    monkeypatch.setattr(ml, "distance_sums", counted)
+    per_point = ml.silhouette(rows, "id", "lab", ["x"])
+    assert ml.silhouette_summary(per_point, "lab").where("lab = '*'").first().n == 300
+    assert calls.value == 300 * 300
+
+
+def test_equal_rows_have_no_distance():
+    x = np.full((5, 3), 1234.5678)
+    assert not np.any(ml.distance_sums(x, x, np.ones((5, 1)), np.ones((5, 1))))
+
+
 def test_pca_matches_eigendecomposition(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 3)) @ np.array([[2.0, 0.5, 0.0], [0.0, 1.0, 0.3], [0.0, 0.0, 0.2]])

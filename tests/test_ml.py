@@ -1,9 +1,11 @@
 """Model helpers: exact stratified quotas, scaling, silhouette and PCA against direct NumPy computations."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from liqscope.operators import ml
 from liqscope.plans import jobs, queries
@@ -69,6 +71,21 @@ def test_equal_rows_have_no_distance():
     assert not np.any(ml.distance_sums(x, x, np.ones((5, 1)), np.ones((5, 1))))
 
 
+def test_kmeans_runs_go_side_by_side_and_the_best_is_kept(spark, monkeypatch):
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+        spark.range(60).selectExpr("cast(id % 6 * 100 + id as double) x"))
+    together, real = threading.Barrier(4, timeout=60), ml.KMeans
+
+    def started(**options):
+        together.wait()  # passed only if all four runs are under way
+        return real(**options)
+
+    monkeypatch.setattr(ml, "KMeans", started)
+    best = ml.fit_kmeans(rows, 6, n_init=4)
+    single = [real(k=6, maxIter=300, seed=42 + i, featuresCol="features").fit(rows.repartition(1)).summary.trainingCost for i in range(4)]
+    assert best.summary.trainingCost <= min(single) * (1 + 1e-9)
+
+
 def test_pca_matches_eigendecomposition(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 3)) @ np.array([[2.0, 0.5, 0.0], [0.0, 1.0, 0.3], [0.0, 0.0, 0.2]])

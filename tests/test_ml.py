@@ -71,6 +71,10 @@ def test_equal_rows_have_no_distance():
     assert not np.any(ml.distance_sums(x, x, np.ones((5, 1)), np.ones((5, 1))))
 
 
+def test_forest_learns_in_several_tasks(spark):
+    assert ml.in_tasks(spark.range(60_000).orderBy("id").limit(50_000), 50_000).rdd.getNumPartitions() == 5
+
+
 def test_kmeans_runs_go_side_by_side_and_the_best_is_kept(spark, monkeypatch):
     rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(
         spark.range(60).selectExpr("cast(id % 6 * 100 + id as double) x"))

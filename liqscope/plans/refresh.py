@@ -7,7 +7,7 @@ the next snapshot of the store names the old files of all other parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liqscope.operators.population import population
@@ -20,10 +20,22 @@ NAME = "population"
 PARTS = 64
 
 
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
+
+
 def _in_parts(rows: DataFrame, parts: int) -> DataFrame:
     """The rows with their `part`, laid out so that each part is written by few tasks and sorted by customer and date."""
-    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
-    return rows.withColumn("part", part).repartition("part").sortWithinPartitions("part", "customer_id", "date")
+    return rows.withColumn("part", _part(parts)).repartition("part").sortWithinPartitions("part", "customer_id", "date")
+
+
+def replaced_accounts(held: DataFrame, fresh: DataFrame, parts: int) -> DataFrame:
+    """The accounts of `fresh` and those that only `held` has, laid out in parts. Each row is moved just once."""
+    rows = held.withColumn("new", F.lit(False)).unionByName(fresh.withColumn("new", F.lit(True)))
+    account = Window.partitionBy("part", "customer_id").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumn("part", _part(parts)).repartition("part").withColumn("newest", F.max("new").over(account)) \
+        .where("new = newest").drop("new", "newest")
 
 
 def publish_population(txns: DataFrame, accounts: DataFrame, store_dir: str, p: RiskParams = DEFAULT,
@@ -55,20 +67,17 @@ def refresh_population(txns: DataFrame, new: DataFrame, accounts: DataFrame, sto
     that the table was published with.
     """
     spark = txns.sparkSession
-    concerned = materialize(concerned_accounts(txns, new))
-    touched = txns.join(concerned, "customer_id", "left_semi").select("txn_id").distinct()
-    fresh = materialize(population(txns.join(touched, "txn_id", "left_semi"),
-                                   accounts.join(concerned, "customer_id", "left_semi"), p))
+    # The panel drops the bookings of all other accounts once they are summed by day, which is when they are few.
+    fresh = materialize(population(txns, accounts.join(concerned_accounts(txns, new), "customer_id", "left_semi"), p))
     folders = store.snapshot(spark, store_dir)[NAME]
-    held = store.read_table(spark, store_dir, folders)
-    same = _checksums(held.join(concerned, "customer_id", "left_semi"), "old")
-    changed = materialize(_checksums(fresh, "now").join(same, "customer_id", "left")
-                          .where(~F.col("now").eqNullSafe(F.col("old"))).select("customer_id"))
-    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
-    stale = sorted(r.part for r in changed.select(part.alias("part")).distinct().collect())  # `parts` rows at most
+    held = _checksums(store.read_table(spark, store_dir, folders), "old")
+    changed = _checksums(fresh, "now").join(held, "customer_id", "left").where(~F.col("now").eqNullSafe(F.col("old")))
+    stale = sorted(r.part for r in changed.select(_part(parts).alias("part")).distinct().collect())  # `parts` rows at most
     if stale:
-        rows = fresh.join(changed, "customer_id", "left_semi")
+        rows = fresh.where(_part(parts).isin(stale))
         if old := {i: folders[i] for i in stale if i in folders}:
-            rows = rows.unionByName(store.read_table(spark, store_dir, old).join(changed, "customer_id", "left_anti"))
-        store.commit(spark, store_dir, {NAME: folders | store.write_data(_in_parts(rows, parts), store_dir, NAME, "part")})
+            rows = replaced_accounts(store.read_table(spark, store_dir, old), rows, parts)
+        else:
+            rows = _in_parts(rows, parts)
+        store.commit(spark, store_dir, {NAME: folders | store.write_data(rows, store_dir, NAME, "part")})
     return stale

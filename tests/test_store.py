@@ -70,3 +70,13 @@ def test_refresh_adds_an_account_to_an_empty_part(spark, tmp_path):
     new, both = txns(spark, [(1, "B", 1, 5, None)]), accounts(spark, {"A": 1, "B": 2})
     refresh.refresh_population(new, new, both, folder, parts=64)
     assert contents(store.read_published(spark, folder, "population")) == contents(population(new, both))
+
+
+def test_refresh_moves_each_row_of_a_changed_part_once(spark, capsys):
+    table = spark.range(6).selectExpr("cast(id % 3 as string) customer_id", "date_add(date'2026-03-02', cast(id as int)) date", "id")
+    fresh = table.where("customer_id = '1'").selectExpr("customer_id", "date", "id + 100 id")
+    rows = refresh.replaced_accounts(table, fresh, 4)
+    assert sorted(r.id for r in rows.collect()) == [0, 2, 3, 5, 101, 104]
+    capsys.readouterr()
+    rows.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange") == 1

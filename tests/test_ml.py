@@ -90,6 +90,33 @@ def test_kmeans_runs_go_side_by_side_and_the_best_is_kept(spark, monkeypatch):
     assert best.summary.trainingCost <= min(single) * (1 + 1e-9)
 
 
+def test_kmeans_runs_share_their_passes(spark):
+    """As many jobs as the slowest run alone, and the same centres and costs as alone."""
+    rng = np.random.default_rng(5)
+    blocks = spark.sparkContext.parallelize([rng.normal(size=(200, 2)) for _ in range(3)], 2).cache()
+    first = [rng.normal(size=(k, 2)) for k in (2, 3, 5, 5)]
+
+    def jobs_of(name, centres):
+        spark.sparkContext.setJobGroup(name, name)
+        found = ml.settle(blocks, centres)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)), *found
+
+    alone = [jobs_of(f"run {i}", [c]) for i, c in enumerate(first)]
+    jobs, centres, costs = jobs_of("all runs", first)
+    assert jobs == max(n for n, _, _ in alone) > 2
+    for got, cost, (_, own, own_cost) in zip(centres, costs, alone):
+        assert np.allclose(got, own[0]) and cost == pytest.approx(own_cost[0])
+
+
+def test_chosen_centres_make_the_model(spark):
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(spark.range(40).selectExpr("cast(id % 4 * 100 + id as double) x"))
+    found = ml.fit_kmeans_each(rows, [2, 4], n_init=3)
+    assert [len(found[k].model.clusterCenters()) for k in (2, 4)] == [2, 4]
+    labelled = found[4].model.transform(rows).select("x", "prediction").collect()
+    centres = found[4].model.clusterCenters()
+    assert found[4].summary.trainingCost == pytest.approx(sum((r.x - centres[r.prediction][0]) ** 2 for r in labelled))
+
+
 def test_pca_matches_eigendecomposition(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 3)) @ np.array([[2.0, 0.5, 0.0], [0.0, 1.0, 0.3], [0.0, 0.0, 0.2]])

@@ -164,6 +164,17 @@ def test_roc_names_the_classes_that_occur(spark):
     assert {c for _, c in auc} == {"Low", "Medium"} and min(auc.values()) > 0.95
 
 
+def test_classifiers_are_trained_side_by_side(spark):
+    together = threading.Barrier(2, timeout=60)
+
+    class Counter:
+        def fit(self, rows):
+            together.wait()  # passed only if both are under way
+            return rows.count()
+
+    assert ml.fit_together({"a": (Counter(), spark.range(3)), "b": (Counter(), spark.range(5))}) == {"a": 3, "b": 5}
+
+
 def test_one_class_gives_no_model_and_empty_reports(spark):
     models, scored = ml.train_classifiers(_customers(spark, ["Low"] * 12))
     metrics = ml.classifier_metrics(scored)

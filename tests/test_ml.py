@@ -108,6 +108,14 @@ def test_kmeans_runs_share_their_passes(spark):
         assert np.allclose(got, own[0]) and cost == pytest.approx(own_cost[0])
 
 
+def test_a_pass_of_kmeans_is_a_single_step(spark):
+    blocks = spark.sparkContext.parallelize([np.full((4, 2), float(i)) for i in range(8)], 8).cache()
+    spark.sparkContext.setJobGroup("one pass", "one pass")
+    ml.settle(blocks, [np.array([[0.0, 0.0], [7.0, 7.0]])], max_iter=1)
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup("one pass")] == [1, 1]
+
+
 def test_chosen_centres_make_the_model(spark):
     rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(spark.range(40).selectExpr("cast(id % 4 * 100 + id as double) x"))
     found = ml.fit_kmeans_each(rows, [2, 4], n_init=3)

@@ -6,6 +6,7 @@ import threading
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from liqscope.operators import ml
 from liqscope.plans import jobs, queries
@@ -172,6 +173,17 @@ def test_roc_names_the_classes_that_occur(spark):
     assert {c for _, c in auc} == {"Low", "Medium"} and min(auc.values()) > 0.95
 
 
+def test_all_models_score_a_row_in_the_same_task(spark):
+    _, scored = ml.train_classifiers(_customers(spark, ["Low", "Medium"] * 30))
+    places = scored.select("customer_id", "model", F.spark_partition_id().alias("task")).collect()
+    assert len(places) == 12 * 2 and len({(r.customer_id, r.task) for r in places}) == 12
+
+
+def test_training_rows_are_dealt_to_no_more_tasks_than_wanted(spark):
+    assert ml.in_tasks(spark.range(60_000), 60_000, 4).rdd.getNumPartitions() == 4
+    assert ml.in_tasks(spark.range(15_000), 15_000, 4).rdd.getNumPartitions() == 2
+
+
 def test_classifiers_are_trained_side_by_side(spark):
     together = threading.Barrier(2, timeout=60)
 

@@ -184,6 +184,15 @@ def test_training_rows_are_dealt_to_no_more_tasks_than_wanted(spark):
     assert ml.in_tasks(spark.range(15_000), 15_000, 4).rdd.getNumPartitions() == 2
 
 
+def test_forest_has_at_most_one_task_for_each_processor(spark, monkeypatch):
+    tasks, fit = {}, ml.fit_together
+    monkeypatch.setattr(ml, "TASK_ROWS", 1)
+    monkeypatch.setattr(ml, "fit_together", lambda training: tasks.update(
+        {name: rows.rdd.getNumPartitions() for name, (_, rows) in training.items()}) or fit(training))
+    ml.train_classifiers(_customers(spark, ["Low", "Medium"] * 30))
+    assert tasks["random_forest"] == min(48, spark.sparkContext.defaultParallelism)
+
+
 def test_classifiers_are_trained_side_by_side(spark):
     together = threading.Barrier(2, timeout=60)
 

@@ -2,6 +2,7 @@
 
 import math
 import threading
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -204,6 +205,16 @@ def test_classifiers_are_trained_side_by_side(spark):
     assert ml.fit_together({"a": (Counter(), spark.range(3)), "b": (Counter(), spark.range(5))}) == {"a": 3, "b": 5}
 
 
+def test_clusters_are_found_while_classifiers_train(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+    frame = _customers(spark, ["Low", "Medium"] * 3)
+    monkeypatch.setattr(queries, "_ws", lambda *_: SimpleNamespace(features=frame))
+    monkeypatch.setattr(ml, "model_frame", lambda _: frame)
+    monkeypatch.setattr(ml, "risk_classifier_metrics", lambda *_: together.wait())  # passed only if both are under way
+    monkeypatch.setattr(ml, "cluster_pipeline", lambda _: together.wait() and None)
+    assert queries.saved_model_scoring(spark, "").count() == 6
+
+
 def test_one_class_gives_no_model_and_empty_reports(spark):
     models, scored = ml.train_classifiers(_customers(spark, ["Low"] * 12))
     metrics = ml.classifier_metrics(scored)
